@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sward import config as C
+from sward.operators import audits as AU
 from sward.operators import features as FE
+from sward.operators import labels as LB
+from sward.operators import panel as P
 from sward.operators import plots as PL
 from sward.operators import predictions as PR
+from sward.operators import sites as ST
 from sward.sources.tables import StudyTables
+from sward.sources.workdir import fresh_dir
 
 
 def _long(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,3 +125,144 @@ def marginal_histograms(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_hexbin(spark: SparkSession, folder: str) -> DataFrame:
     """Hexagonal-cell counts of (actual, predicted) pairs per stored model."""
     return PL.prediction_hexbin(_long(spark, folder))
+
+
+# Labels -------------------------------------------------------------------------------------------
+
+
+def response_by_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean response by site and management factor with rollup subtotals and a grand total."""
+    return LB.response_by_factors(StudyTables(spark, folder).labels())
+
+
+def response_curve_by_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Response of each scenario at rates 25, 50 and 100 side by side, with its slope on rate."""
+    return LB.response_curve_by_rate(StudyTables(spark, folder).labels())
+
+
+def seasonal_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and spread of response by site and fertilisation month."""
+    return LB.seasonal_response(StudyTables(spark, folder).labels())
+
+
+def approx_response_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate response deciles per site and rate over the whole label archive."""
+    return LB.approx_response_quantiles(StudyTables(spark, folder).labels())
+
+
+# Input audits -------------------------------------------------------------------------------------
+
+
+def decode_run_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Site and seven run parameters of every simulation run ID."""
+    return AU.decode_run_ids(StudyTables(spark, folder).simulations())
+
+
+def parse_run_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar dates of the simulation output's date texts."""
+    return AU.parse_run_dates(StudyTables(spark, folder).simulations())
+
+
+def parse_weather_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar dates of the weather files' date texts."""
+    return AU.parse_weather_dates(StudyTables(spark, folder).weather())
+
+
+def baseline_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scenario's control-run harvest over days 0 to 65, used to screen scenarios."""
+    t = StudyTables(spark, folder)
+    return P.baseline_totals(t.simulations(), t.weather())
+
+
+def baseline_yield_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly mean of control-run harvest totals per site."""
+    t = StudyTables(spark, folder)
+    return AU.baseline_yield_trend(P.baseline_totals(t.simulations(), t.weather()))
+
+
+def scenarios_without_control(spark: SparkSession, folder: str) -> DataFrame:
+    """Scenarios whose fertilised runs are lost for want of a weather-paired control run."""
+    t = StudyTables(spark, folder)
+    return AU.scenarios_without_control(t.simulations(), t.weather())
+
+
+def label_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site: fertilised runs, labelled runs, conflicting labels and orphan labels."""
+    t = StudyTables(spark, folder)
+    return AU.label_coverage_audit(t.simulations(), t.labels())
+
+
+def run_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: rows, rows with weather, and feature-window days covered."""
+    t = StudyTables(spark, folder)
+    return AU.run_weather_coverage(t.simulations(), t.weather())
+
+
+def event_aligned_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Average pasture trajectory per site and rate around fertilisation."""
+    return AU.event_aligned_profiles(StudyTables(spark, folder).simulations())
+
+
+def duplicate_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs whose daily output holds repeated rows or repeated days."""
+    return AU.duplicate_rows_audit(StudyTables(spark, folder).simulations())
+
+
+def weather_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weather site: record extent, missing days, unreadable dates and repeated days."""
+    return AU.weather_gap_audit(StudyTables(spark, folder).weather())
+
+
+def herbage_cut_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: harvest days, harvested herbage over days 0 to 65 and the first harvest day."""
+    return AU.herbage_cut_events(StudyTables(spark, folder).simulations())
+
+
+def approx_distinct_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct runs and scenarios per site."""
+    return AU.approx_distinct_scenarios(StudyTables(spark, folder).simulations())
+
+
+def validate_simulation_input(spark: SparkSession, folder: str) -> DataFrame:
+    """Fault counts of the daily simulation rows; faulty rows go to a quarantine table, clean rows to another."""
+    simulations = StudyTables(spark, folder).simulations()
+    clean, quarantine, summary = AU.validate_simulation_input(simulations)
+    out = fresh_dir(spark, "validate_simulation_input")
+    quarantine.write.parquet(f"{out}/quarantine")
+    clean.write.parquet(f"{out}/clean")
+    return summary
+
+
+# Sites and climate --------------------------------------------------------------------------------
+
+
+def site_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Great-circle km between every ordered pair of sites."""
+    return ST.site_distances(StudyTables(spark, folder).sites())
+
+
+def nearest_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """The three nearest other sites of each site."""
+    return ST.nearest_sites(StudyTables(spark, folder).sites(), 3)
+
+
+def climate_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated training sources of every cohort, global cohorts meaning all sites."""
+    t = StudyTables(spark, folder)
+    return ST.climate_match(t.site_matches(), t.sites())
+
+
+def cohort_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Source sites of every training cohort."""
+    t = StudyTables(spark, folder)
+    return ST.cohort_members(t.sites(), t.site_matches())
+
+
+def site_climate_normals(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly climate normals of every weather site."""
+    return ST.site_climate_normals(StudyTables(spark, folder).weather())
+
+
+def climate_nearest_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """For each site, the three other sites with the most similar monthly climate."""
+    return ST.climate_nearest_sites(ST.site_climate_normals(StudyTables(spark, folder).weather()), 3)

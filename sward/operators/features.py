@@ -149,3 +149,14 @@ RUN_FEATURES_SQL = run_features_sql()
 RUN_FEATURES_CUSTOM_WINDOW_SQL = run_features_sql(C.FeatureWindow(widths=(5,), state=False))
 # Reference SQL: each run key labelled train or test by its year, with its paired-row count.
 TRAIN_TEST_SPLIT_SQL = run_features_sql(C.FeatureWindow(weather=False, state=False), with_days=True, with_split=True)
+
+
+def split_features_sql(window: C.FeatureWindow = C.FeatureWindow(), periods: C.StudyPeriods = C.StudyPeriods()) -> str:
+    """Reference SQL (DuckDB): run features with their ``split``."""
+    return f"""SELECT *, CASE WHEN Year BETWEEN {periods.train_first} AND {periods.train_last} THEN 'train' ELSE 'test' END AS split
+FROM ({run_features_sql(window)}) f
+WHERE Year BETWEEN {periods.train_first} AND {periods.train_last} OR Year BETWEEN {periods.test_first} AND {periods.test_last}"""
+
+
+# Reference SQL: split run features with the study's defaults.
+SPLIT_FEATURES_SQL = split_features_sql()

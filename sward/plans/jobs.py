@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sward import config as C
 from sward.operators import audits as AU
+from sward.operators import cohorts as CO
+from sward.operators import feature_reports as FR
 from sward.operators import features as FE
 from sward.operators import labels as LB
 from sward.operators import panel as P
 from sward.operators import plots as PL
 from sward.operators import predictions as PR
 from sward.operators import sites as ST
+from sward.plans import pipelines as PL_
 from sward.sources.tables import StudyTables
 from sward.sources.workdir import fresh_dir
 
@@ -266,3 +269,72 @@ def site_climate_normals(spark: SparkSession, folder: str) -> DataFrame:
 def climate_nearest_sites(spark: SparkSession, folder: str) -> DataFrame:
     """For each site, the three other sites with the most similar monthly climate."""
     return ST.climate_nearest_sites(ST.site_climate_normals(StudyTables(spark, folder).weather()), 3)
+
+
+# Split features and cohorts -----------------------------------------------------------------------
+
+
+def _split(spark: SparkSession, folder: str) -> DataFrame:
+    return PL_.split_features(StudyTables(spark, folder))
+
+
+def _members(spark: SparkSession, folder: str) -> DataFrame:
+    t = StudyTables(spark, folder)
+    return ST.cohort_members(t.sites(), t.site_matches())
+
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run key labelled train or test by its year; writes the training and test feature tables."""
+    store = PL_.feature_pipeline(StudyTables(spark, folder), fresh_dir(spark, "train_test_split"))
+    return store.split.select(*C.RUN_KEY, "split", "n_days")
+
+
+def training_cohort_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes split features and cohort memberships; returns each cohort's source and row counts."""
+    store = PL_.feature_pipeline(StudyTables(spark, folder), fresh_dir(spark, "training_cohort_export"))
+    return CO.cohort_sizes(store.members, store.split).select(*C.COHORT_KEY, "n_sources", "n_rows")
+
+
+def cohort_site_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The sites actually present in each cohort's training rows."""
+    return CO.cohort_site_audit(_members(spark, folder), _split(spark, folder))
+
+
+def cohort_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks that no cohort trains on test years or, when held out, on its own site."""
+    out = CO.cohort_leakage_audit(_members(spark, folder), _split(spark, folder))
+    return out.select("model_type", "location_type", "location", "test_year_rows", "target_rows", "leak")
+
+
+def cohort_scaling_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cohort, training mean and population deviation of each of the 65 model inputs."""
+    return CO.cohort_scaling_stats(_members(spark, folder), _split(spark, folder), C.model_inputs())
+
+
+def feature_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, NULLs and range of every feature per split."""
+    names = C.FeatureWindow().feature_names() + [C.LABEL]
+    return FR.feature_table_profile(_split(spark, folder), names)
+
+
+def feature_null_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows per site and split that cannot enter a model."""
+    return FR.feature_null_audit(_split(spark, folder), C.model_inputs())
+
+
+def train_test_site_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site: feature rows and years in the training and test periods."""
+    return FR.train_test_site_coverage(_split(spark, folder))
+
+
+def response_weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site, correlation of response with each weekly weather average before fertilisation."""
+    window = C.FeatureWindow()
+    names = [C.feature_name(v, a, b) for fam, v, a, b in window.buckets() if fam == "weather"]
+    return FR.response_weather_correlation(run_features(spark, folder), names)
+
+
+def prefert_weather_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    """How each run's four weeks of rain and temperature before fertilisation differ from the monthly normal."""
+    t = StudyTables(spark, folder)
+    return FR.prefert_weather_anomaly(run_features(spark, folder), ST.site_climate_normals(t.weather()))

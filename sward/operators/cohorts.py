@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from sward import config as C
 
+# Relative size below which a standard deviation is treated as zero (rounding error of a constant column).
+ZERO_SPREAD = 1e-9
+
 
 def site_train_counts(split_features: DataFrame, test_first_year: int = C.StudyPeriods().test_first) -> DataFrame:
     """Per site: training rows, and training rows dated in the test years (a leakage check)."""
@@ -96,12 +99,14 @@ def cohort_scaling_stats(members: DataFrame, split_features: DataFrame, inputs:
     grid = cohorts.crossJoin(train.sparkSession.createDataFrame([(c,) for c in inputs], "feature string"))
     out = grid.join(stats, C.COHORT_KEY + ["feature"], "left")
     std = F.sqrt(F.col("m2") / F.col("n"))
+    # A deviation within rounding error of zero counts as zero, so constant inputs scale by 1.
+    flat = std <= ZERO_SPREAD * F.greatest(F.lit(1.0), F.abs(F.col("mean")))
     return out.select(
         *C.COHORT_KEY,
         "feature",
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
         "mean",
-        F.when(std == 0, F.lit(1.0)).otherwise(std).alias("std"),
+        F.when(flat, F.lit(1.0)).otherwise(std).alias("std"),
     )
 
 
@@ -143,7 +148,7 @@ def _scaling_sql() -> str:
     return f"""WITH t AS (SELECT m.model_type, m.location_type, m.location, {cols} {_TRAIN_JOIN} WHERE f.Weather IS NOT NULL),
 u AS (SELECT * FROM t UNPIVOT INCLUDE NULLS (v FOR feature IN ({", ".join(model_inputs())})))
 SELECT model_type, location_type, location, feature, COUNT(v) AS n, AVG(v) AS mean,
-  CASE WHEN MIN(v) = MAX(v) THEN 1.0 ELSE stddev_pop(v) END AS std
+  CASE WHEN stddev_pop(v) <= 1e-9 * greatest(1, abs(AVG(v))) THEN 1.0 ELSE stddev_pop(v) END AS std
 FROM u GROUP BY model_type, location_type, location, feature"""
 
 

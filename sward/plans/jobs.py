@@ -275,7 +275,8 @@ def climate_nearest_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:
-    return PL_.split_features(StudyTables(spark, folder))
+    # Several branches read the split features; a reliable checkpoint computes them once.
+    return PL_.split_features(StudyTables(spark, folder)).checkpoint()
 
 
 def _members(spark: SparkSession, folder: str) -> DataFrame:

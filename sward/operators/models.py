@@ -38,6 +38,9 @@ from sward.operators.features import usable
 RANK_FOLD_LIMIT = 100_000
 # Rows per partition of a training set handed to the forest learner.
 ROWS_PER_PARTITION = 200_000
+# Forest fits submitted at once. Each fit is a chain of small jobs, so a few concurrent fits keep
+# the executors busy; more would only add memory pressure.
+FIT_THREADS = 4
 # Memory for split statistics per forest task. Trees of depth 3 over 65 inputs need far less;
 # a small bound lets many fits share an executor without exhausting its heap.
 FOREST_TASK_MEMORY_MB = 32
@@ -77,8 +80,7 @@ class CohortModels:
         self.grid = grid
         self.train = train
         self.test = test
-        # Small fits are bound by scheduling latency rather than cores, so submit about two per core.
-        self.parallelism = parallelism or max(4, 2 * self.spark.sparkContext.defaultParallelism)
+        self.parallelism = parallelism or FIT_THREADS
         self.sets = self._training_sets(members)
         self._data: dict[str, DataFrame] = {}
 

@@ -7,7 +7,7 @@ NULL instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # English month names, full and as 3-letter abbreviations, matched in any letter case.
@@ -36,21 +36,33 @@ def _from_parts(day: Column, month: Column, year: Column) -> Column:
 
 
 def parse_run_date(text: Column) -> Column:
-    """'05/Mar/1990', '5/MAR/1990' or '05/March/1990' to 1990-03-05; anything else NULL."""
-    ok = text.rlike(_RUN_DATE)
-    month = F.try_element_at(_month_lookup(), F.lower(F.regexp_extract(text, _RUN_DATE, 2)))
-    parsed = _from_parts(
-        F.regexp_extract(text, _RUN_DATE, 1), month.cast("string"), F.regexp_extract(text, _RUN_DATE, 3)
-    )
-    return F.when(ok, parsed)
+    """'05/Mar/1990', '5/MAR/1990' or '05/March/1990' to 1990-03-05; anything else NULL.
+
+    One regular expression validates the layout; the parts then come from a
+    plain split, and ``try_to_date`` rejects impossible days.
+    """
+    parts = F.split(text, "/")
+    month = F.try_element_at(_month_lookup(), F.lower(parts.getItem(1)))
+    parsed = _from_parts(parts.getItem(0), month.cast("string"), parts.getItem(2))
+    return F.when(text.rlike(_RUN_DATE), parsed)
 
 
 def parse_weather_date(text: Column) -> Column:
     """'01/02/1980', '1/2/1980' or '01/02/1980 00:00' to 1980-02-01; anything else NULL."""
-    ok = text.rlike(_WEATHER_DATE)
-    parsed = _from_parts(
-        F.regexp_extract(text, _WEATHER_DATE, 1),
-        F.regexp_extract(text, _WEATHER_DATE, 2),
-        F.regexp_extract(text, _WEATHER_DATE, 3),
-    )
-    return F.when(ok, parsed)
+    parts = F.split(F.substring_index(text, " ", 1), "/")
+    parsed = _from_parts(parts.getItem(0), parts.getItem(1), parts.getItem(2))
+    return F.when(text.rlike(_WEATHER_DATE), parsed)
+
+
+def with_parsed_dates(df: DataFrame, text_col: str, parser, out_col: str = "_parsed_date") -> DataFrame:
+    """Adds ``out_col``: ``parser`` applied once per distinct date text, joined back by broadcast.
+
+    Distinct date texts are bounded by the calendar (days of the record times a
+    few spellings), not by the number of rows, so the parsed dictionary is a
+    small broadcast side however large ``df`` grows, and the regular
+    expressions run once per distinct text instead of once per row.
+    """
+    texts = df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
+    lookup = texts.select(F.col(text_col).alias("_date_text"), parser(F.col(text_col)).alias(out_col))
+    joined = df.join(F.broadcast(lookup), df[text_col] == lookup["_date_text"], "left")
+    return joined.drop("_date_text")

@@ -37,6 +37,8 @@ def exact_knn(
     whose grid coordinates differ by more than ``h``).
     """
     d = len(grid_cols)
+    # Every round reads the points again; a reliable checkpoint computes them once.
+    points = points.checkpoint()
     stats = points.agg(
         F.count(F.lit(1)).alias("n"),
         *[F.min(c).alias(f"lo{i}") for i, c in enumerate(grid_cols)],

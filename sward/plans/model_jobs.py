@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from sward import config as C
 from sward.operators.models import CohortModels, TrainingSet, cohort_metrics
 from sward.operators.predictions import long_predictions, scope_error_summary
-from sward.operators.predictions import residual_breakdowns, residual_report
-from sward.plans.pipelines import FeatureStore, feature_pipeline
+from sward.plans.pipelines import FeatureStore, feature_pipeline, read_predictions, residual_pipeline
 from sward.sources.tables import StudyTables
 from sward.sources.workdir import fresh_dir
 
@@ -282,14 +281,12 @@ def site_model_study(spark: SparkSession, folder: str) -> DataFrame:
 def full_study(spark: SparkSession, folder: str) -> DataFrame:
     """The whole study in one session: features, cohorts, models, then residual tables and box statistics."""
     out, store, cm = prepare(spark, folder, "full_study")
-    _, wide = model_study(spark, store, cm, out)
+    model_study(spark, store, cm, out)
     cm.release()
+    wide = read_predictions(spark, os.path.join(out, "predictions"))
+    residual_pipeline(wide, StudyTables(spark, folder).sites(), out)
     long = long_predictions(wide)
-    sites = StudyTables(spark, folder).sites()
-    residual_report(long, sites).write.parquet(os.path.join(out, "residuals"))
-    residual_breakdowns(long).write.parquet(os.path.join(out, "residual_box_stats"))
-    summary = scope_error_summary(long).select("location_type", "model_type", "n", "MAE", "RMSE", "R2")
-    return summary
+    return scope_error_summary(long).select("location_type", "model_type", "n", "MAE", "RMSE", "R2")
 
 
 def _materialise(df: DataFrame, out: str, name: str, cm: CohortModels) -> DataFrame:

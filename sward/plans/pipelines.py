@@ -80,3 +80,19 @@ def export_cohort_sets(store: FeatureStore, path: str) -> DataFrame:
     expanded = store.train.join(store.members.withColumnRenamed("source", "Weather"), "Weather")
     expanded.write.mode("errorifexists").partitionBy(*C.COHORT_KEY).parquet(path)
     return store.train.sparkSession.read.parquet(path)
+
+
+def read_predictions(spark, path: str) -> DataFrame:
+    """Stored wide test predictions; location type and site come from the ``location_type=/location=`` folders."""
+    return spark.read.option("basePath", path).parquet(path)
+
+
+def residual_pipeline(predictions: DataFrame, sites: DataFrame, folder: str) -> DataFrame:
+    """From wide predictions to the stored residual table and the box statistics of every residual report."""
+    from sward.operators.predictions import long_predictions, residual_breakdowns, residual_report
+
+    long = long_predictions(predictions)
+    report = os.path.join(folder, "residuals")
+    residual_report(long, sites).write.mode("errorifexists").parquet(report)
+    residual_breakdowns(long).write.mode("errorifexists").parquet(os.path.join(folder, "residual_box_stats"))
+    return predictions.sparkSession.read.parquet(report)

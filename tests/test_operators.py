@@ -169,3 +169,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = PR.residual_box_stats(long).toPandas()
     b = PR.residual_box_stats(long.repartition(13)).toPandas()
     assert frames_match(a, b, ["location_type", "location", "model_type", "FertMonth"]) == []
+
+
+def test_strict_csv_read_fails_on_malformed_value(spark, tmp_path):
+    from sward.sources.tables import LABELS_SCHEMA, read_csv_strict
+
+    # Made-up label rows for the test; the second has text where a number belongs.
+    path = tmp_path / "labels.csv"
+    path.write_text("File,PastureType,NResp\nY1990_M03_D15_x_W0001,GrassClover,4.5\nY1990_M03_D15_y_W0001,GrassClover,x\n")
+    with pytest.raises(Exception):
+        read_csv_strict(spark, str(path), LABELS_SCHEMA).collect()
+    good = tmp_path / "good.csv"
+    good.write_text("File,PastureType,NResp\nY1990_M03_D15_x_W0001,GrassClover,4.5\n")
+    assert read_csv_strict(spark, str(good), LABELS_SCHEMA).first()["NResp"] == 4.5

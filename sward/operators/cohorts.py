@@ -58,20 +58,24 @@ def cohort_leakage_audit(members: DataFrame, split_features: DataFrame) -> DataF
     return out.withColumn("leak", leak)
 
 
+def stacked_inputs(df: DataFrame, key: str, inputs: list[str]) -> DataFrame:
+    """One row per input row and input column: (key, feature, value as double)."""
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in inputs)
+    return df.select(F.col(key), F.expr(f"stack({len(inputs)}, {pairs}) AS (feature, value)"))
+
+
 def site_moments(train: DataFrame, inputs: list[str]) -> DataFrame:
-    """Per site and input: non-NULL count, mean and sum of squared deviations (one wide pass, then stacked)."""
-    aggs = []
-    for i, c in enumerate(inputs):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), (F.var_pop(x) * F.count(x)).alias(f"q{i}")]
-    wide = train.groupBy(F.col("Weather").alias("source")).agg(*aggs)
-    stacked = F.explode(
-        F.array(*[
-            F.struct(F.lit(c).alias("feature"), F.col(f"n{i}").alias("n"), F.col(f"m{i}").alias("mean"), F.col(f"q{i}").alias("m2"))
-            for i, c in enumerate(inputs)
-        ])
+    """Per site and input: non-NULL count, mean and sum of squared deviations.
+
+    Inputs are stacked into (site, feature, value) rows and aggregated with
+    three narrow aggregates; Spark combines them map-side, so the shuffle
+    carries one row per site, feature and partition.
+    """
+    long = stacked_inputs(train, "Weather", inputs).withColumnRenamed("Weather", "source")
+    v = F.col("value")
+    return long.groupBy("source", "feature").agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("m2")
     )
-    return wide.select("source", stacked.alias("_s")).select("source", "_s.*")
 
 
 def combine_moments(parts: DataFrame, keys: list[str]) -> DataFrame:

@@ -22,30 +22,52 @@ from sward import config as C
 from sward.operators import panel as P
 
 
-def _bucket_partials(window: C.FeatureWindow) -> list:
-    aggs = [F.sum(P.WEIGHT).alias("_rows")]
-    for i, (family, variable, first, last) in enumerate(window.buckets()):
-        inside = P.day_in(first, last)
-        if family == "weather":
-            value = F.when(inside, F.col(f"_sum_{variable}"))
-            count = F.when(inside, F.col(f"_cnt_{variable}"))
-        else:
-            present = inside & F.col(variable).isNotNull()
-            value = F.when(present, F.col(variable) * F.col(P.WEIGHT))
-            count = F.when(present, F.col(P.WEIGHT))
-        aggs += [F.sum(value).alias(f"_s{i}"), F.sum(count).alias(f"_c{i}")]
-    return aggs
+ROWS = "__rows"
+
+
+def _token(day):
+    return F.when(day < 0, F.concat(F.lit("m"), (-day).cast("string"))).otherwise(day.cast("string"))
 
 
 def run_partials(simulations: DataFrame, weather: DataFrame, window: C.FeatureWindow) -> DataFrame:
-    """One row per fertilised run ID with weather: per-bucket weighted sums and counts."""
+    """Per fertilised run ID with weather, in long form: (File, feature, s, c).
+
+    Each paired day emits one entry per variable into the bucket that holds
+    it: ``s`` is the weighted sum of values and ``c`` the weighted count of
+    non-NULL values. One extra entry per day (feature ``__rows``) counts the
+    paired rows. Entries are summed per run ID and feature; Spark combines
+    them map-side, so the shuffle carries one row per run ID and feature.
+    """
     state = list(window.state_variables) if window.state else []
     weather_vars = list(window.weather_variables) if window.weather else []
     rows = P.simulation_rows(simulations, state).where(
         (F.col("FertRate") != 0) & (F.col("day") >= window.lower) & (F.col("day") < window.upper)
     )
     paired = P.pair_with_weather(rows, P.weather_by_day(weather, weather_vars))
-    return paired.groupBy("File").agg(*_bucket_partials(window))
+    day, weight = F.col("day"), F.col(P.WEIGHT)
+    entries = [F.struct(F.lit(ROWS).alias("feature"), weight.cast("double").alias("s"), weight.cast("double").alias("c"))]
+    for width in window.widths:
+        starts = window.bucket_starts(width)
+        if not starts:
+            continue
+        first, last = starts[0], starts[-1] + width - 1
+        start = F.lit(first) + F.floor((day - F.lit(first)) / width).cast("int") * width
+        name = F.when(day.between(first, last), F.concat_ws("_", F.lit("avg"), F.lit("{v}"), _token(start), _token(start + width - 1)))
+        for v in weather_vars:
+            entries.append(F.struct(
+                F.regexp_replace(name, "\\{v\\}", v).alias("feature"),
+                F.col(f"_sum_{v}").alias("s"), F.col(f"_cnt_{v}").cast("double").alias("c"),
+            ))
+        for v in state:
+            present = F.col(v).isNotNull()
+            entries.append(F.struct(
+                F.regexp_replace(name, "\\{v\\}", v).alias("feature"),
+                F.when(present, F.col(v) * weight).alias("s"), F.when(present, weight).cast("double").alias("c"),
+            ))
+    long = paired.select("File", F.explode(F.array(*entries)).alias("e")).where(F.col("e.feature").isNotNull())
+    return long.groupBy("File", F.col("e.feature").alias("feature")).agg(
+        F.sum("e.s").alias("s"), F.sum("e.c").alias("c")
+    )
 
 
 def run_features(
@@ -66,16 +88,18 @@ def run_features(
     labelled = run_partials(simulations, weather, window).join(P.grass_clover_labels(labels), "File", "inner")
     decoded = P.with_decoded(labelled)
     weight = F.col("_labels")
-    aggs = [
-        F.try_divide(F.sum(F.col(f"_s{i}") * weight), F.sum(F.col(f"_c{i}") * weight)).alias(name)
-        for i, name in enumerate(names)
-    ]
-    aggs.append(F.min("_label").alias(C.LABEL))
+    per_key = decoded.groupBy(*C.RUN_KEY, "feature").agg(
+        F.sum(F.col("s") * weight).alias("S"), F.sum(F.col("c") * weight).alias("N"), F.min("_label").alias("_label")
+    )
+    value = F.when(F.col("feature") == ROWS, F.col("S")).otherwise(F.try_divide(F.col("S"), F.col("N")))
+    screened = P.keep_screened(per_key, P.screened_scenarios(P.baseline_totals(simulations, weather), window.drop_zero_baseline))
+    wide = screened.withColumn("value", value).groupBy(*C.RUN_KEY).pivot("feature", names + [ROWS]).agg(
+        F.first("value").alias("v"), F.min("_label").alias("l")
+    )
+    cols = [F.col(f"{n}_v").cast("double").alias(n) for n in names] + [F.col(f"{ROWS}_l").alias(C.LABEL)]
     if with_days:
-        aggs.append(F.sum(F.col("_rows") * weight).alias("n_days"))
-    features = decoded.groupBy(*C.RUN_KEY).agg(*aggs)
-    baselines = P.baseline_totals(simulations, weather)
-    return P.keep_screened(features, P.screened_scenarios(baselines, window.drop_zero_baseline))
+        cols.append(F.col(f"{ROWS}_v").cast("long").alias("n_days"))
+    return wide.select(*C.RUN_KEY, *cols)
 
 
 def split_by_year(features: DataFrame, periods: C.StudyPeriods = C.StudyPeriods()) -> DataFrame:

@@ -19,6 +19,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sward.sources.workdir import stored
+
 
 def exact_knn(
     points: DataFrame,
@@ -37,8 +39,8 @@ def exact_knn(
     whose grid coordinates differ by more than ``h``).
     """
     d = len(grid_cols)
-    # Every round reads the points again; a reliable checkpoint computes them once.
-    points = points.checkpoint()
+    # Every round reads the points again; a stored table computes them once.
+    points = stored(points, "knn_points")
     stats = points.agg(
         F.count(F.lit(1)).alias("n"),
         *[F.min(c).alias(f"lo{i}") for i, c in enumerate(grid_cols)],
@@ -78,8 +80,8 @@ def exact_knn(
             .where(F.col("_rank") <= k)
         )
         results = ranked if results is None else results.unionByName(ranked)
-        # A reliable checkpoint keeps each round's plan short and survives lost executors.
-        pending = pending.join(settled.select(F.col("_id").alias(id_col)), id_col, "left_anti").checkpoint()
+        # A stored table keeps each round's plan short and survives lost executors.
+        pending = stored(pending.join(settled.select(F.col("_id").alias(id_col)), id_col, "left_anti"), "knn_pending")
         if pending.isEmpty():
             break
         h *= 2

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sward import config as C
-from sward.functions.dates import parse_run_date, parse_weather_date, with_parsed_dates
+from sward.functions.dates import parse_run_date, parse_weather_date
 from sward.functions.run_id import decoded_columns, run_site, truncated_day, weather_site
 
 WEIGHT = "_pairs"
@@ -24,11 +24,10 @@ WEIGHT = "_pairs"
 def simulation_rows(simulations: DataFrame, variables: list[str]) -> DataFrame:
     """Daily rows keyed by run ID, site, calendar date and truncated day, with the fertiliser rate."""
     rate = decoded_columns(F.col("File"))["FertRate"]
-    dated = with_parsed_dates(simulations.select("File", "Date", "DaysRelative", *variables), "Date", parse_run_date)
-    return dated.select(
+    return simulations.select(
         "File",
         run_site(F.col("File")).alias("site"),
-        F.col("_parsed_date").alias("date"),
+        parse_run_date(F.col("Date")).alias("date"),
         truncated_day(F.col("DaysRelative")).alias("day"),
         rate.alias("FertRate"),
         *[F.col(v) for v in variables],
@@ -37,9 +36,8 @@ def simulation_rows(simulations: DataFrame, variables: list[str]) -> DataFrame:
 
 def weather_by_day(weather: DataFrame, variables: list[str] = C.WEATHER_VARIABLES) -> DataFrame:
     """One row per (site, date): how many weather rows it has, and each variable's sum and count."""
-    dated = with_parsed_dates(weather.select("Weather", "Date", *variables), "Date", parse_weather_date)
-    rows = dated.select(
-        weather_site(F.col("Weather")).alias("site"), F.col("_parsed_date").alias("date"), *variables
+    rows = weather.select(
+        weather_site(F.col("Weather")).alias("site"), parse_weather_date(F.col("Date")).alias("date"), *variables
     ).where(F.col("date").isNotNull())
     aggs = [F.count(F.lit(1)).alias(WEIGHT)]
     for v in variables:

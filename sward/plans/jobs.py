@@ -22,7 +22,7 @@ from sward.operators import predictions as PR
 from sward.operators import sites as ST
 from sward.plans import pipelines as PL_
 from sward.sources.tables import StudyTables
-from sward.sources.workdir import fresh_dir
+from sward.sources.workdir import fresh_dir, stored
 
 
 def _long(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,8 +275,8 @@ def climate_nearest_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:
-    # Several branches read the split features; a reliable checkpoint computes them once.
-    return PL_.split_features(StudyTables(spark, folder)).checkpoint()
+    # Several branches read the split features; a stored table computes them once.
+    return stored(PL_.split_features(StudyTables(spark, folder)), "split_features")
 
 
 def _members(spark: SparkSession, folder: str) -> DataFrame:

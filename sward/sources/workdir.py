@@ -37,3 +37,13 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under a fresh folder of the shared work folder and read it back.
+
+    Unlike an eager reliable checkpoint, which evaluates the plan once to count
+    and again to write, this evaluates it once; the result survives lost
+    executors and starts a short lineage.
+    """
+    return write_and_reload(df, fresh_dir(df.sparkSession, job))

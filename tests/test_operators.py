@@ -23,8 +23,8 @@ from sward.plans import jobs
 
 def test_decode_run_id_slices(spark):
     ids = [
-        ("Y1990_M03_D15_Fertiliser020_Soil060_SoilFertLow_IrrigationOff_Clim1",),
-        ("Y2011_M12_D5_Fertiliser100_Soil150_SoilFertHigh_IrrigationOn_Clim8",),
+        ("Y1990_M03_D15_Fertiliser020_Soil060_SoilFertLow_IrrigationOff_W0001",),
+        ("Y2011_M12_D5_Fertiliser100_Soil150_SoilFertHigh_IrrigationOn_W0008",),
         ("junk",),
         ("Y2000_M06_D10_Fertiliser025_Soil060_SoilFertMedium_IrrigationUnknown_W0008",),
     ]
@@ -33,7 +33,7 @@ def test_decode_run_id_slices(spark):
     out = df.select("File", run_site(F.col("File")).alias("site"), *[cols[c].alias(c) for c in C.RUN_PARAMETERS]).collect()
     r = {x["File"][:5]: x for x in out}
     assert (r["Y1990"]["Year"], r["Y1990"]["FertMonth"], r["Y1990"]["FertDay"], r["Y1990"]["FertRate"]) == (1990, 3, 15, 20)
-    assert (r["Y1990"]["SoilWater"], r["Y1990"]["SoilFertility"], r["Y1990"]["Irrigation"], r["Y1990"]["site"]) == (60, 1, 0, "Clim1")
+    assert (r["Y1990"]["SoilWater"], r["Y1990"]["SoilFertility"], r["Y1990"]["Irrigation"], r["Y1990"]["site"]) == (60, 1, 0, "W0001")
     assert (r["Y2011"]["FertDay"], r["Y2011"]["SoilFertility"], r["Y2011"]["Irrigation"]) == (5, 3, 1)
     assert r["junk"]["SoilFertility"] == 3
     assert all(r["junk"][c] is None for c in ["Year", "FertMonth", "FertDay", "FertRate", "SoilWater", "Irrigation"])
@@ -149,7 +149,7 @@ def test_knn_matches_brute_force(spark):
         assert [got[(pid, k)] for k in range(1, 5)] == [q for _, q in others[:4]]
 
 
-def test_approximate_results_within_contract(spark, sf001):
+def test_approximate_results_within_error_bounds(spark, sf001):
     approx = jobs.approx_distinct_scenarios(spark, sf001).toPandas().set_index("site")
     exact = duck(sf001, """SELECT right(File, 5) AS site, COUNT(DISTINCT File) AS runs FROM simulations GROUP BY 1""").set_index("site")
     joined = approx.join(exact, rsuffix="_x")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from sward import config as C
 from sward.functions.metrics import metric_aggregates
-from sward.operators.cohorts import ZERO_SPREAD, combine_moments, site_moments
+from sward.operators.cohorts import ZERO_SPREAD, site_moments
 from sward.operators.features import usable
 
 # Largest training set whose folds are assigned by exact rank (a single ordered pass);
@@ -297,15 +297,6 @@ def _r2(n: int, sse, sst):
     return 1.0 - sse / sst
 
 
-def _union(parts: list[DataFrame], spark, schema: str) -> DataFrame:
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def _better(cand, cur, col: str) -> bool:
     """Higher score wins; ties (and missing scores) go to fewer trees, then smaller depth."""
     i = 3 if col == "score" else 4
@@ -336,6 +327,3 @@ def _combine_scaling(by_site, sources, inputs) -> dict[str, tuple[float, float]]
 def cohort_metrics(preds: DataFrame, keys: list[str]) -> DataFrame:
     """n, MAE, MSE, RMSE and R2 per key."""
     return preds.groupBy(*keys).agg(*metric_aggregates(C.LABEL, "prediction"))
-
-
-__all__ = ["CohortModels", "TrainingSet", "cohort_metrics", "combine_moments"]

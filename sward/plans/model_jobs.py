@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sward import config as C
-from sward.operators.models import CohortModels, TrainingSet, cohort_metrics
+from sward.operators.models import CohortModels, cohort_metrics
 from sward.operators.predictions import long_predictions, scope_error_summary
 from sward.plans.pipelines import FeatureStore, feature_pipeline, read_predictions, residual_pipeline
 from sward.sources.tables import StudyTables
@@ -296,5 +296,3 @@ def _materialise(df: DataFrame, out: str, name: str, cm: CohortModels) -> DataFr
     cm.release()
     return df.sparkSession.read.parquet(path)
 
-
-__all__ = ["TrainingSet"]

@@ -83,26 +83,34 @@ def calibration_band(long: DataFrame, points: int = 100, replicates: int = 1000,
         *MODEL_KEY, "mx", "my", "lo", "hi", "slope", "intercept",
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"),
     ).withColumn("x", F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / (points - 1))
-    at = null_safe_join(grid.select(*MODEL_KEY, "k", "x", "mx", "my"), fits, MODEL_KEY).select(
-        *MODEL_KEY, "k", (F.col("my") + F.col("ba") + F.col("bs") * (F.col("x") - F.col("mx"))).alias("v")
-    )
+    # One bounded array of replicate lines per model (at most `replicates` entries).
+    lines = fits.groupBy(*MODEL_KEY).agg(F.collect_list(F.struct("ba", "bs")).alias("_lines"))
+    out = null_safe_join(grid, lines, MODEL_KEY, "left")
+    values = F.array_sort(F.transform(
+        F.col("_lines"), lambda r: F.col("my") + r["ba"] + r["bs"] * (F.col("x") - F.col("mx"))
+    ))
     tail = (1 - level) / 2
-    # Each (model, k) holds at most `replicates` values, so an exact percentile is bounded.
-    band = at.groupBy(*MODEL_KEY, "k").agg(
-        F.percentile("v", tail).alias("_lower"), F.percentile("v", 1 - tail).alias("_upper")
-    )
-    out = null_safe_join(grid, band, MODEL_KEY + ["k"], "left")
     fit = F.col("intercept") + F.col("slope") * F.col("x")
     return out.select(
-        *MODEL_KEY,
-        F.col("k").cast("int").alias("k"),
-        "x",
-        fit.alias("fit"),
-        F.least(F.col("_lower"), fit).alias("lower"),
-        F.greatest(F.col("_upper"), fit).alias("upper"),
+        *MODEL_KEY, F.col("k").cast("int").alias("k"), "x", fit.alias("fit"), values.alias("_v")
+    ).select(
+        *MODEL_KEY, "k", "x", "fit",
+        F.least(_interpolated(F.col("_v"), tail), F.col("fit")).alias("lower"),
+        F.greatest(_interpolated(F.col("_v"), 1 - tail), F.col("fit")).alias("upper"),
     )
 
 
+def _interpolated(sorted_values, p: float):
+    """Linearly interpolated quantile at position (n - 1) p of a sorted array; NULL when empty."""
+    n = F.size(sorted_values)
+    pos = (n - 1) * F.lit(p)
+    lo = F.floor(pos).cast("int")
+    hi = F.ceil(pos).cast("int")
+    a = F.element_at(sorted_values, lo + 1)
+    b = F.element_at(sorted_values, hi + 1)
+    return F.when(n > 0, a + (b - a) * (pos - lo))
+
+
 def _axis_values(long: DataFrame) -> DataFrame:
     rows = scored(long)
     return rows.select(

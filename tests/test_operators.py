@@ -182,3 +182,36 @@ def test_strict_csv_read_fails_on_malformed_value(spark, tmp_path):
     good = tmp_path / "good.csv"
     good.write_text("File,PastureType,NResp\nY1990_M03_D15_x_W0001,GrassClover,4.5\n")
     assert read_csv_strict(spark, str(good), LABELS_SCHEMA).first()["NResp"] == 4.5
+
+
+def test_calibration_band_near_exact_bootstrap(spark, data_root):
+    """The Poisson-weight band is close to a resampling band computed directly with numpy."""
+    import numpy as np
+
+    folder = f"{data_root}/sf0.1"
+    long = PR.scored(PR.long_predictions(jobs.StudyTables(spark, folder).stored_predictions())).toPandas()
+    band = jobs.calibration_band(spark, folder).toPandas()
+    key = ["location_type", "location", "model_type"]
+    checked = 0
+    for k, grp in long.groupby(key):
+        if len(grp) < 12 or grp["target_var"].nunique() < 3:
+            continue
+        x, y = grp["target_var"].to_numpy(), grp["prediction"].to_numpy()
+        rng = np.random.default_rng(7)
+        xs = np.linspace(x.min(), x.max(), 100)
+        fits = []
+        for _ in range(1000):
+            i = rng.integers(0, len(x), len(x))
+            if np.ptp(x[i]) == 0:
+                continue
+            s, a = np.polyfit(x[i], y[i], 1)
+            fits.append(a + s * xs)
+        lo, hi = np.percentile(fits, 2.5, axis=0), np.percentile(fits, 97.5, axis=0)
+        got = band.set_index(key).loc[k].sort_values("k")
+        tol = np.maximum(0.1 * np.ptp(y), 0.1 * (hi - lo))
+        assert (np.abs(got["lower"].to_numpy() - lo) <= tol).all()
+        assert (np.abs(got["upper"].to_numpy() - hi) <= tol).all()
+        checked += 1
+        if checked == 3:
+            break
+    assert checked > 0

@@ -40,7 +40,7 @@ RANK_FOLD_LIMIT = 100_000
 ROWS_PER_PARTITION = 200_000
 # Forest fits submitted at once. Each fit is a chain of small jobs, so a few concurrent fits keep
 # the executors busy; more would only add memory pressure.
-FIT_THREADS = 4
+FIT_THREADS = 6
 # Memory for split statistics per forest task. Trees of depth 3 over 65 inputs need far less;
 # a small bound lets many fits share an executor without exhausting its heap.
 FOREST_TASK_MEMORY_MB = 32
@@ -134,12 +134,10 @@ class CohortModels:
         else:
             fold = F.pmod(h, F.lit(k)) + 1
         parts = max(1, math.ceil(ts.n / ROWS_PER_PARTITION))
-        out = (
-            rows.withColumn("fold", fold.cast("int"))
-            .repartitionByRange(parts, *C.RUN_KEY)
-            .sortWithinPartitions(*C.RUN_KEY)
-            .cache()
-        )
+        with_fold = rows.withColumn("fold", fold.cast("int"))
+        # A fixed partitioning and order make seeded forests repeatable.
+        placed = with_fold.coalesce(1) if parts == 1 else with_fold.repartitionByRange(parts, *C.RUN_KEY)
+        out = placed.sortWithinPartitions(*C.RUN_KEY).cache()
         self._data[ts.key] = out
         return out
 

@@ -53,10 +53,21 @@ def write_sorted(df: DataFrame, path: str, sort_cols: list[str]) -> DataFrame:
 
 
 def feature_pipeline(tables: StudyTables, folder: str, study: C.Study = C.DEFAULT_STUDY) -> FeatureStore:
-    """Build and store the training features, the test features and the cohort membership table."""
+    """Build and store the training and test feature tables and the cohort membership table.
+
+    The split features are computed once and written as one table partitioned
+    by ``split`` (a ``split=train`` and a ``split=test`` folder), sorted by site
+    and year within each, so a site filter skips unrelated row groups.
+    """
+    path = os.path.join(folder, "features")
     split = split_features(tables, study)
-    train = write_sorted(split.where(F.col("split") == "train"), os.path.join(folder, "train_features"), ["Weather", "Year"])
-    test = write_sorted(split.where(F.col("split") == "test"), os.path.join(folder, "test_features"), ["Weather", "Year"])
+    spark = split.sparkSession
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    (split.repartitionByRange(parts, "split", "Weather", "Year").sortWithinPartitions("split", "Weather", "Year")
+     .write.mode("errorifexists").partitionBy("split").parquet(path))
+    stored_split = spark.read.parquet(path)
+    train = stored_split.where(F.col("split") == "train")
+    test = stored_split.where(F.col("split") == "test")
     members = ST.cohort_members(tables.sites(), tables.site_matches())
     members = write_sorted(members, os.path.join(folder, "cohort_members"), C.COHORT_KEY)
     return FeatureStore(train, test, members, folder)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -83,6 +84,7 @@ class CohortModels:
         self.parallelism = parallelism or FIT_THREADS
         self.sets = self._training_sets(members)
         self._data: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
 
     # Training sets ---------------------------------------------------------------------------
 
@@ -122,8 +124,16 @@ class CohortModels:
 
     def data(self, ts: TrainingSet) -> DataFrame:
         """The set's usable training rows with a repeatable ``fold`` (1..k), fixed order and partitioning."""
-        if ts.key in self._data:
+        with self._lock:
+            if ts.key not in self._data:
+                self._data[ts.key] = self._placed(ts)
             return self._data[ts.key]
+
+    def materialise(self, sets: list[TrainingSet]) -> None:
+        """Cache every set's training rows once, in parallel, before fits read them."""
+        self.run_parallel([(lambda t: self.data(t).count(), ts) for ts in sets])
+
+    def _placed(self, ts: TrainingSet) -> DataFrame:
         rows = self.rows_of(self.train, ts.sources)
         h = F.xxhash64(*[F.col(c) for c in C.RUN_KEY], F.lit(self.grid.seed))
         k = self.grid.folds
@@ -137,9 +147,7 @@ class CohortModels:
         with_fold = rows.withColumn("fold", fold.cast("int"))
         # A fixed partitioning and order make seeded forests repeatable.
         placed = with_fold.coalesce(1) if parts == 1 else with_fold.repartitionByRange(parts, *C.RUN_KEY)
-        out = placed.sortWithinPartitions(*C.RUN_KEY).cache()
-        self._data[ts.key] = out
-        return out
+        return placed.sortWithinPartitions(*C.RUN_KEY).cache()
 
     def release(self) -> None:
         for df in self._data.values():
@@ -189,6 +197,7 @@ class CohortModels:
         Each fold fit is scored by its own aggregation job, so only a few
         numbers per fold return to the driver.
         """
+        self.materialise(list({ts.key: ts for ts, _, _ in trials}.values()))
         tasks = [(self.fold_score, ts, t, d, f) for ts, t, d in trials for f in range(1, self.grid.folds + 1)]
         rows = self.run_parallel(tasks)
         by_setting: dict[tuple, list] = {}
@@ -239,6 +248,7 @@ class CohortModels:
 
     def fit_final(self, settings: dict[str, tuple[int, int]]) -> dict[str, PipelineModel]:
         keys = list(settings)
+        self.materialise([self.sets[k] for k in keys])
         models = self.run_parallel([(self.fit, self.sets[k], settings[k][0], settings[k][1]) for k in keys])
         return dict(zip(keys, models))
 

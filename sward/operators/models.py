@@ -42,6 +42,10 @@ ROWS_PER_PARTITION = 200_000
 # Forest fits submitted at once. Each fit is a chain of small jobs, so a few concurrent fits keep
 # the executors busy; more would only add memory pressure.
 FIT_THREADS = 6
+# Fewest rows a fit bags with. Spark draws Poisson(1) row weights per tree, so a tree of an
+# n-row fit sees no rows with probability e^-n and then predicts 0; below this size every tree
+# trains on all rows instead (e^-30 is about 1e-13).
+MIN_BAGGED_ROWS = 30
 # Memory for split statistics per forest task. Trees of depth 3 over 65 inputs need far less;
 # a small bound lets many fits share an executor without exhausting its heap.
 FOREST_TASK_MEMORY_MB = 32
@@ -156,19 +160,23 @@ class CohortModels:
 
     # Fits ----------------------------------------------------------------------------------------
 
-    def estimator(self, ts: TrainingSet, n_trees: int, max_depth: int) -> Pipeline:
+    def estimator(self, ts: TrainingSet, n_trees: int, max_depth: int, fit_rows: int | None = None) -> Pipeline:
+        rows = ts.n if fit_rows is None else fit_rows
         forest = RandomForestRegressor(
             featuresCol="features", labelCol=self.label, predictionCol="prediction", numTrees=n_trees,
             maxDepth=max_depth, featureSubsetStrategy="all", seed=self.grid.seed, maxMemoryInMB=FOREST_TASK_MEMORY_MB,
+            bootstrap=rows >= MIN_BAGGED_ROWS,
         )
         assembler = VectorAssembler(inputCols=[scaled_name(c) for c in self.inputs], outputCol="features")
         return Pipeline(stages=[self.scaler(ts), assembler, forest])
 
     def fit(self, ts: TrainingSet, n_trees: int, max_depth: int, exclude_fold: int | None = None) -> PipelineModel:
         df = self.data(ts)
+        rows = ts.n
         if exclude_fold is not None:
             df = df.where(F.col("fold") != exclude_fold)
-        return self.estimator(ts, n_trees, max_depth).fit(df)
+            rows = ts.n - math.ceil(ts.n / self.grid.folds)
+        return self.estimator(ts, n_trees, max_depth, rows).fit(df)
 
     def run_parallel(self, tasks):
         with ThreadPoolExecutor(max_workers=self.parallelism) as pool:

@@ -35,14 +35,22 @@ def test_budget_trials_distinct_and_repeatable(models):
     assert a == b and len(set(a)) == 2 and all(s in models.grid.settings() for s in a)
 
 
-def test_predictions_within_training_label_range(spark, sf001):
+def test_predictions_within_cohort_training_label_range(spark, sf001):
     preds = model_jobs.predict_test_sets(spark, sf001)
-    store_train = jobs.PL_.split_features(StudyTables(spark, sf001)).where("split = 'train'")
     assert preds.count() > 0
-    bad = preds.where(F.col("prediction").isNull() | F.isnan("prediction")).count()
-    assert bad == 0
-    lo, hi = store_train.agg(F.min(C.LABEL), F.max(C.LABEL)).first()
-    assert preds.where((F.col("prediction") < lo - 1e-9) | (F.col("prediction") > hi + 1e-9)).count() == 0
+    assert preds.where(F.col("prediction").isNull() | F.isnan("prediction")).count() == 0
+    train = jobs.PL_.split_features(StudyTables(spark, sf001)).where("split = 'train'")
+    usable_train = train.where(F.col(C.LABEL).isNotNull())
+    for c in C.model_inputs():
+        usable_train = usable_train.where(F.col(c).isNotNull())
+    members = jobs.cohort_members(spark, sf001)
+    ranges = members.join(usable_train.withColumnRenamed("Weather", "source"), "source").groupBy(*C.COHORT_KEY).agg(
+        F.min(C.LABEL).alias("lo"), F.max(C.LABEL).alias("hi")
+    )
+    checked = preds.join(ranges, C.COHORT_KEY)
+    assert checked.count() == preds.count()
+    outside = checked.where((F.col("prediction") < F.col("lo") - 1e-9) | (F.col("prediction") > F.col("hi") + 1e-9))
+    assert outside.count() == 0
 
 
 def test_no_cohort_leaks(spark, sf001):

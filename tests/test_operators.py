@@ -215,3 +215,19 @@ def test_calibration_band_near_exact_bootstrap(spark, data_root):
         if checked == 3:
             break
     assert checked > 0
+
+
+def test_approximate_residual_quartiles_within_rank_error(spark, sf001):
+    approx = jobs.approx_residual_box_stats(spark, sf001).toPandas()
+    long = PR.with_residual(PR.long_predictions(jobs.StudyTables(spark, sf001).stored_predictions())).toPandas()
+    long = long[long["Residual"].notna()]
+    key = ["location_type", "location", "model_type", "FertMonth"]
+    assert len(approx) == long.groupby(key).ngroups
+    for _, row in approx.iterrows():
+        vals = sorted(long[(long[key] == row[key].values).all(axis=1)]["Residual"])
+        n = len(vals)
+        assert row["n"] == n and row["q1"] <= row["median"] <= row["q3"]
+        for col, p in [("q1", 0.25), ("median", 0.5), ("q3", 0.75)]:
+            exact_rank = 1 + (n - 1) * p
+            ranks = [i + 1 for i, v in enumerate(vals) if v == row[col]]
+            assert min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)

@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sward.llm import bpe, decontamination, fingerprints, html_text, secret_scan, sharding, token_counts, toxicity
+from sward.llm import (
+    bpe,
+    decontamination,
+    fingerprints,
+    html_text,
+    near_duplicates,
+    secret_scan,
+    sharding,
+    token_counts,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +78,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and where it starts."""
     return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates; the first of each group is kept."""
+    return near_duplicates.group(table(spark, folder, "documents"))

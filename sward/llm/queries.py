@@ -15,6 +15,7 @@ from sward.llm import (
     fingerprints,
     html_text,
     near_duplicates,
+    repeated_passages,
     secret_scan,
     sharding,
     token_counts,
@@ -83,3 +84,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates; the first of each group is kept."""
     return near_duplicates.group(table(spark, folder, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 400 bytes that occur elsewhere, as a digest."""
+    out = repeated_passages.remove_repeated(table(spark, folder, "documents"))
+    return out.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -111,18 +111,17 @@ def apart_in_band(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     most = (1 - PERCENT / 100 + SLACK) * (1 - 2.0**-BITS) * MINIMA
     ones = np.uint64(0x1111111111111111)
     for frame in frames:
+        found = []
         for left, right in zip(frame["left"], frame["right"], strict=True):
-            a, b = (pd.DataFrame(list(map(dict, x)) if not isinstance(x[0], dict) else list(x)) for x in (left, right))
-            bits = np.stack(b["bits"].to_numpy()).astype(np.int64).view(np.uint64)
-            found = []
-            for i, component, own in zip(a["id"], a["component"], a["bits"], strict=True):
-                x = bits ^ np.asarray(own, np.int64).view(np.uint64)
+            ids, labels = (np.array([row[c] for row in right], np.int64) for c in ("id", "component"))
+            bits = np.array([row["bits"] for row in right], np.int64).view(np.uint64)
+            for row in left:
+                x = bits ^ np.array(row["bits"], np.int64).view(np.uint64)
                 x |= x >> np.uint64(1)
                 x |= x >> np.uint64(2)
-                near = np.bitwise_count(x & ones).sum(axis=1) <= most
-                for j in b["id"][near & (b["component"] != component).to_numpy()]:
-                    found.append((min(i, j), max(i, j)))
-            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+                near = (labels != row["component"]) & (np.bitwise_count(x & ones).sum(axis=1) <= most)
+                found += [(min(row["id"], i), max(row["id"], i)) for i in ids[near].tolist()]
+        yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def still_apart(banded: DataFrame, known: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Sorting the suffixes of all positions would move many times the corpus. Two equal passages need only
 one pair of suffixes to be found, though, so a cover of the positions is enough. Here the cover is
-chosen by content: in each window of 400 bytes, the position whose next 145 bytes hash lowest. Equal
-windows then have their cover position at the same place, and only every 130th position is one.
+chosen by content: in each window of 400 bytes, the position whose next 273 bytes hash lowest. Equal
+windows then have their cover position at the same place, and only every 65th position is one.
 
 The windows that share a cover position form a run. Suffixes are put into buckets by the bytes at
 their cover position, and ranked within a bucket by the whole span of their run. Runs of equal rank
@@ -20,12 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sward.llm.row_filter import may_have
 from sward.llm.words import mixed
 from sward.sources.workdir import stored
 
 #: Bytes of a passage that counts as repeated, and cover candidates in each (a power of 2).
 PASSAGE = 400
-CANDIDATES = 256
+CANDIDATES = 128
 GRAM = PASSAGE - CANDIDATES + 1
 #: Windows of a text that are held at once.
 WINDOWS_AT_ONCE = 1 << 16
@@ -111,13 +112,16 @@ def covered(length: int, firsts: np.ndarray, counts: np.ndarray, width: int) ->
 def repeated(docs: DataFrame) -> DataFrame:
     """Windows of ``docs`` (row, text) that occur elsewhere too, as runs: row, first, n."""
     runs = stored(docs.where(F.octet_length("text") >= PASSAGE).mapInPandas(find_runs, "row long, first int, n int, bucket long, rank long"), "repeated-passages")
-    ranks = runs.groupBy("bucket", "rank", "n").agg(F.count("*").alias("runs"), F.min(F.struct("row", "first")).alias("model"))
-    buckets = ranks.groupBy("bucket").agg(F.count("*").alias("ranks"), F.sum("runs").alias("all")).where("all > 1").drop("all")
-    known = stored(ranks.join(buckets, "bucket"), "repeated-passages")
-    whole = runs.join(known.where("runs > 1").select("bucket", "rank", "n"), ["bucket", "rank", "n"]).select("row", "first", "n")
-    partly = known.where("ranks > 1").select("model.row", "model.first", "n")
-    asked = partly.groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
-    asked = docs.dropDuplicates(["row"]).join(asked, "row").select("row", "text", F.col("runs.first").alias("firsts"), F.col("runs.n").alias("counts"))
+    shared = runs.groupBy("bucket").count().where("count > 1").select("bucket")
+    runs = stored(runs.join(shared, "bucket"), "repeated-passages")  # most buckets hold one run
+    same = ["bucket", "rank", "n"]
+    ranks = runs.groupBy(*same).agg(F.count("*").alias("runs"), F.min("row").alias("row"), F.min_by("first", "row").alias("first"))
+    whole = runs.join(ranks.where("runs > 1").select(*same), same).select("row", "first", "n")
+    mixed_buckets = ranks.groupBy("bucket").count().where("count > 1").select("bucket")
+    asked = ranks.join(mixed_buckets, "bucket").groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
+    asked = stored(asked, "repeated-passages")
+    some = docs.where(may_have(asked)(F.col("row"))).dropDuplicates(["row"])
+    asked = some.join(asked, "row").select("row", "text", F.col("runs.first").alias("firsts"), F.col("runs.n").alias("counts"))
     windows = stored(asked.mapInPandas(list_windows, "hash long, row long, first int"), "repeated-passages")
     twice = windows.groupBy("hash").count().where("count > 1").select("hash")
     return whole.union(windows.join(twice, "hash").select("row", "first", F.lit(1).alias("n")))
@@ -133,7 +137,11 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     plain = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     plain = plain.withColumn("row", F.xxhash64("key", "text"))
     found = repeated(plain.select("row", "text")).groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
-    joined = plain.join(found, "row", "left").select("key", "text", F.col("runs.first").alias("firsts"), F.col("runs.n").alias("counts"))
+    found = stored(found.select("row", F.col("runs.first").alias("firsts"), F.col("runs.n").alias("counts")), "repeated-passages")
+    plain = plain.withColumn("maybe", may_have(found)(F.col("row")))
+    none = F.lit(None).cast("array<int>")
+    joined = plain.where("maybe").join(found, "row", "left").select("key", "text", "firsts", "counts")
+    joined = joined.union(plain.where("not maybe").select("key", "text", none, none))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

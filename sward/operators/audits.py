@@ -25,13 +25,13 @@ def decode_run_ids(simulations: DataFrame) -> DataFrame:
 def parse_run_dates(simulations: DataFrame) -> DataFrame:
     """Every distinct simulation date text with its calendar date."""
     d = simulations.select("Date").where(F.col("Date").isNotNull()).distinct()
-    return d.select("Date", parse_run_date(F.col("Date")).alias("date"))
+    return d.select("Date", parse_run_date(F.col("Date")).alias("parsed_date"))
 
 
 def parse_weather_dates(weather: DataFrame) -> DataFrame:
     """Every distinct weather date text with its calendar date."""
     d = weather.select("Date").where(F.col("Date").isNotNull()).distinct()
-    return d.select("Date", parse_weather_date(F.col("Date")).alias("date"))
+    return d.select("Date", parse_weather_date(F.col("Date")).alias("parsed_date"))
 
 
 def baseline_yield_trend(baselines: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def duplicate_rows_audit(simulations: DataFrame) -> DataFrame:
 def weather_gap_audit(weather: DataFrame) -> DataFrame:
     """Per weather site: record extent, missing days, unreadable dates and repeated days."""
     days = weather.select(
-        weather_site(F.col("Weather")).alias("site"), parse_weather_date(F.col("Date")).alias("date")
+        weather_site(F.col("Weather")).alias("site"), parse_weather_date(F.col("Date")).alias("parsed_date")
     ).groupBy("site", "date").count()
     dated = F.col("date").isNotNull()
     out = days.groupBy("site").agg(
@@ -237,10 +237,10 @@ DECODE_RUN_IDS_SQL = f"""SELECT File, {_D.run_site()} AS site, Year, FertMonth,
 FROM (SELECT File, {_D.decoded()} FROM (SELECT DISTINCT File FROM simulations))"""
 
 # Reference SQL: parsed simulation dates.
-PARSE_RUN_DATES_SQL = f"SELECT Date, {_D.run_date()} AS date FROM (SELECT DISTINCT Date FROM simulations WHERE Date IS NOT NULL)"
+PARSE_RUN_DATES_SQL = f"SELECT Date, {_D.run_date()} AS parsed_date FROM (SELECT DISTINCT Date FROM simulations WHERE Date IS NOT NULL)"
 
 # Reference SQL: parsed weather dates.
-PARSE_WEATHER_DATES_SQL = f"SELECT Date, {_D.weather_date()} AS date FROM (SELECT DISTINCT Date FROM weather WHERE Date IS NOT NULL)"
+PARSE_WEATHER_DATES_SQL = f"SELECT Date, {_D.weather_date()} AS parsed_date FROM (SELECT DISTINCT Date FROM weather WHERE Date IS NOT NULL)"
 
 _PAIRED = f"(SELECT s.* FROM {_SIM} s JOIN {_WX} w ON s.site = w.site AND s.date = w.date)"
 

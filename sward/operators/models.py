@@ -192,12 +192,20 @@ class CohortModels:
                    (F.var_pop(self.label) * n).alias("sst")).first()
         return int(r["n"]), r["sae"], r["sse"], r["sst"]
 
-    def fold_score(self, ts: TrainingSet, n_trees: int, max_depth: int, fold: int) -> tuple:
-        """Fit on the other folds and score the held-out fold; returns the fold's row of scores."""
-        model = self.fit(ts, n_trees, max_depth, exclude_fold=fold)
-        held = self.data(ts).where(F.col("fold") == fold)
-        n, _, sse, sst = self._scores(model.transform(held))
-        return ts.key, n_trees, max_depth, fold, n, _r2(n, sse, sst)
+    def fold_scores(self, ts: TrainingSet, n_trees: list[int], max_depth: int, fold: int) -> list[tuple]:
+        """Fit the largest forest on the other folds and score the held-out fold by its first trees.
+
+        A forest's prediction is the mean of its trees, so one fit serves every number of trees.
+        """
+        model = self.fit(ts, max(n_trees), max_depth, exclude_fold=fold)
+        held = PipelineModel(model.stages[:-1]).transform(self.data(ts).where(F.col("fold") == fold))
+        for i, tree in enumerate(model.stages[-1].trees):
+            held = tree.setFeaturesCol("features").setPredictionCol(f"_tree{i}").transform(held)
+        label = F.col(self.label)
+        error = {n: sum((F.col(f"_tree{i}") for i in range(n)), F.lit(0.0)) / n - label for n in n_trees}
+        sums = held.agg(F.count(F.lit(1)).alias("n"), (F.var_pop(label) * F.count(F.lit(1))).alias("sst"),
+                        *(F.sum(e * e).alias(f"sse{n}") for n, e in error.items())).first()
+        return [(ts.key, n, max_depth, fold, int(sums["n"]), _r2(int(sums["n"]), sums[f"sse{n}"], sums["sst"])) for n in n_trees]
 
     def cross_validate(self, trials: list[tuple[TrainingSet, int, int]]) -> DataFrame:
         """Per set, setting and fold: held-out rows and R2; ``score`` is the mean |fold R2| (``signed`` the mean R2).
@@ -206,8 +214,12 @@ class CohortModels:
         numbers per fold return to the driver.
         """
         self.materialise(list({ts.key: ts for ts, _, _ in trials}.values()))
-        tasks = [(self.fold_score, ts, t, d, f) for ts, t, d in trials for f in range(1, self.grid.folds + 1)]
-        rows = self.run_parallel(tasks)
+        sets = {ts.key: ts for ts, _, _ in trials}
+        sizes: dict[tuple[str, int], list[int]] = {}
+        for ts, n_trees, max_depth in trials:
+            sizes.setdefault((ts.key, max_depth), []).append(n_trees)
+        tasks = [(self.fold_scores, sets[key], n, d, f) for (key, d), n in sizes.items() for f in range(1, self.grid.folds + 1)]
+        rows = [row for scores in self.run_parallel(tasks) for row in scores]
         by_setting: dict[tuple, list] = {}
         for r in rows:
             by_setting.setdefault(r[:3], []).append(r[5])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sward import config as C
@@ -30,25 +30,17 @@ def calibration_line(long: DataFrame) -> DataFrame:
     )
 
 
-def _poisson_one(u):
-    """Poisson(1) draw from a uniform u in [0, 1) by inverting its distribution function."""
-    expr = None
-    cdf, term = 0.0, math.exp(-1.0)
-    for k in range(0, 12):
-        cdf += term
-        term /= k + 1
-        expr = F.when(u < cdf, F.lit(k)) if expr is None else expr.when(u < cdf, F.lit(k))
-    return expr.otherwise(F.lit(12))
+# Most parts of a model's rows that a resample draws from; up to that many rows are drawn singly.
+RESAMPLED_PARTS = 4096
 
 
 def calibration_band(long: DataFrame, points: int = 100, replicates: int = 1000, level: float = 0.95,
                      seed: int = 42) -> DataFrame:
     """The calibration line at evenly spaced actual values with a bootstrap band.
 
-    Resampling with replacement is approximated by independent Poisson(1)
-    weights per row and replicate, derived from a seeded hash, so replicate
-    fits are weighted sums that Spark combines map-side; rows are never copied
-    to one place. Sums are taken around the model's means for precision.
+    A resample draws as many rows as the model has, with replacement, by a seeded hash. Models with
+    more than RESAMPLED_PARTS rows draw parts of equal size instead: rows numbered in the order of
+    a hash and summed by that number. Sums are taken around the model's means for precision.
     """
     rows = scored(long).select(*MODEL_KEY, F.col(C.LABEL).alias("x"), F.col("prediction").alias("y"))
     stats = rows.groupBy(*MODEL_KEY).agg(
@@ -61,18 +53,25 @@ def calibration_band(long: DataFrame, points: int = 100, replicates: int = 1000,
         *MODEL_KEY,
         (F.col("x") - F.col("mx")).alias("xc"),
         (F.col("y") - F.col("my")).alias("yc"),
-        F.monotonically_increasing_id().alias("_row"),
     )
-    rep = centred.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
-    u = (F.pmod(F.xxhash64(F.col("_row"), F.col("b"), F.lit(seed)), F.lit(1 << 30)).cast("double")) / float(1 << 30)
-    w = _poisson_one(u)
-    sums = rep.select(*MODEL_KEY, "b", w.alias("w"), "xc", "yc").groupBy(*MODEL_KEY, "b").agg(
-        F.sum("w").alias("sw"),
-        F.sum(F.col("w") * F.col("xc")).alias("sx"),
-        F.sum(F.col("w") * F.col("yc")).alias("sy"),
-        F.sum(F.col("w") * F.col("xc") * F.col("xc")).alias("sxx"),
-        F.sum(F.col("w") * F.col("xc") * F.col("yc")).alias("sxy"),
+    order = Window.partitionBy(*MODEL_KEY).orderBy(F.xxhash64("xc", "yc", F.lit(seed)), "xc", "yc")
+    part = centred.withColumn("_part", F.row_number().over(order) % RESAMPLED_PARTS)
+    parts = part.groupBy(*MODEL_KEY, "_part").agg(
+        F.count(F.lit(1)).cast("double").alias("sw"), F.sum("xc").alias("sx"), F.sum("yc").alias("sy"),
+        F.sum(F.col("xc") * F.col("xc")).alias("sxx"), F.sum(F.col("xc") * F.col("yc")).alias("sxy"),
     )
+    names = ["sw", "sx", "sy", "sxx", "sxy"]
+    held = parts.groupBy(*MODEL_KEY).agg(F.array_sort(F.collect_list(F.struct("_part", *names))).alias("_parts"))
+    rep = held.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b")).repartition(*MODEL_KEY, "b")
+
+    def draw(total, j):
+        at = F.pmod(F.xxhash64(j, F.col("b"), F.lit(seed), *MODEL_KEY), F.size("_parts")).cast("int")
+        one = F.get(F.col("_parts"), at)
+        return F.struct(*[(total[c] + one[c]).alias(c) for c in names])
+
+    zero = F.struct(*[F.lit(0.0).alias(c) for c in names])
+    drawn = F.aggregate(F.sequence(F.lit(1), F.size("_parts")), zero, draw)
+    sums = rep.select(*MODEL_KEY, "b", drawn.alias("_sums")).select(*MODEL_KEY, "b", "_sums.*")
     denom = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom
     fits = sums.where((F.col("sw") > 0) & (denom > 1e-12 * F.col("sw") * F.col("sw"))).select(

@@ -32,7 +32,8 @@ def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructT
     """Stream the Parquet files of one table (``<folder>/<table>.parquet`` or files below it), oldest first."""
     path = os.path.join(folder, f"{table}.parquet")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(path):
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if not any(name.endswith(f"/{table}.parquet") for name in files):  # the table is a folder of files
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck, frames_match
+
 from sward import config as C
 from sward.functions.dates import parse_run_date, parse_weather_date
 from sward.functions.run_id import decoded_columns, run_site
@@ -185,36 +186,45 @@ def test_strict_csv_read_fails_on_malformed_value(spark, tmp_path):
 
 
 def test_calibration_band_near_exact_bootstrap(spark, data_root):
-    """The Poisson-weight band is close to a resampling band computed directly with numpy."""
+    """Every model's band is close to a resampling band computed directly with numpy."""
     import numpy as np
 
     folder = f"{data_root}/sf0.1"
     long = PR.scored(PR.long_predictions(jobs.StudyTables(spark, folder).stored_predictions())).toPandas()
-    band = jobs.calibration_band(spark, folder).toPandas()
     key = ["location_type", "location", "model_type"]
-    checked = 0
+    band = {k: g.sort_values("k") for k, g in jobs.calibration_band(spark, folder).toPandas().groupby(key)}
+    outside = []
     for k, grp in long.groupby(key):
-        if len(grp) < 12 or grp["target_var"].nunique() < 3:
-            continue
         x, y = grp["target_var"].to_numpy(), grp["prediction"].to_numpy()
-        rng = np.random.default_rng(7)
-        xs = np.linspace(x.min(), x.max(), 100)
-        fits = []
-        for _ in range(1000):
-            i = rng.integers(0, len(x), len(x))
-            if np.ptp(x[i]) == 0:
-                continue
-            s, a = np.polyfit(x[i], y[i], 1)
-            fits.append(a + s * xs)
-        lo, hi = np.percentile(fits, 2.5, axis=0), np.percentile(fits, 97.5, axis=0)
-        got = band.set_index(key).loc[k].sort_values("k")
+        if np.ptp(x) == 0:
+            assert k not in band
+            continue
+        drawn = np.random.default_rng(7).integers(0, len(x), (10_000, len(x)))
+        drawn = drawn[np.ptp(x[drawn], axis=1) > 0]
+        dx, dy = x[drawn], y[drawn]
+        mx, my = dx.mean(axis=1, keepdims=True), dy.mean(axis=1, keepdims=True)
+        slope = ((dx - mx) * (dy - my)).sum(axis=1, keepdims=True) / ((dx - mx) ** 2).sum(axis=1, keepdims=True)
+        fits = my + slope * (np.linspace(x.min(), x.max(), 100) - mx)
+        # 1,000 draws place a 2.5 % quantile within about 1.5 points of it, three standard errors
+        low, lo, lo_most, hi_least, hi, high = np.percentile(fits, [1, 2.5, 4, 96, 97.5, 99], axis=0)
         tol = np.maximum(0.1 * np.ptp(y), 0.1 * (hi - lo))
-        assert (np.abs(got["lower"].to_numpy() - lo) <= tol).all()
-        assert (np.abs(got["upper"].to_numpy() - hi) <= tol).all()
-        checked += 1
-        if checked == 3:
-            break
-    assert checked > 0
+        lower, upper = band[k]["lower"].to_numpy(), band[k]["upper"].to_numpy()
+        if not ((low - tol <= lower) & (lower <= lo_most + tol) & (hi_least - tol <= upper) & (upper <= high + tol)).all():
+            outside.append((k, len(x)))
+    assert not outside
+
+
+def test_calibration_band_ignores_partitioning(spark, sf001):
+    long = PR.long_predictions(jobs.StudyTables(spark, sf001).stored_predictions())
+    order = ["location_type", "location", "model_type", "k"]
+    bands = [P.calibration_band(rows).toPandas().sort_values(order)[["lower", "upper"]] for rows in (long, long.repartition(7))]
+    assert (abs(bands[0].to_numpy() - bands[1].to_numpy()) < 1e-6).all()
+
+
+def test_parsed_dates_can_be_written(spark, sf001, tmp_path):
+    for job in (jobs.parse_run_dates, jobs.parse_weather_dates):
+        job(spark, sf001).write.parquet(str(tmp_path / job.__name__))
+        assert spark.read.parquet(str(tmp_path / job.__name__)).columns == ["Date", "parsed_date"]
 
 
 def test_approximate_residual_quartiles_within_rank_error(spark, sf001):

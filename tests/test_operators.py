@@ -217,7 +217,7 @@ def test_calibration_band_near_exact_bootstrap(spark, data_root):
 def test_calibration_band_ignores_partitioning(spark, sf001):
     long = PR.long_predictions(jobs.StudyTables(spark, sf001).stored_predictions())
     order = ["location_type", "location", "model_type", "k"]
-    bands = [P.calibration_band(rows).toPandas().sort_values(order)[["lower", "upper"]] for rows in (long, long.repartition(7))]
+    bands = [PL.calibration_band(rows).toPandas().sort_values(order)[["lower", "upper"]] for rows in (long, long.repartition(7))]
     assert (abs(bands[0].to_numpy() - bands[1].to_numpy()) < 1e-6).all()
 
 

@@ -8,8 +8,6 @@ small membership table; rows are never copied into each cohort.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +25,17 @@ def site_train_counts(split_features: DataFrame, test_first_year: int = C.StudyP
     )
 
 
-def cohort_sizes(members: DataFrame, split_features: DataFrame) -> DataFrame:
-    """Per cohort: distinct source sites and training rows (cohorts without rows count 0)."""
+def every_cohort(sites: DataFrame) -> DataFrame:
+    """The key of all six cohorts of each site, also of those without a source."""
+    kinds = [F.explode(F.array(*map(F.lit, names))) for names in (C.SCOPES, C.LOCATION_TYPES)]
+    named = sites.select("location").distinct().withColumn("model_type", kinds[0])
+    return named.withColumn("location_type", kinds[1]).select(*C.COHORT_KEY)
+
+
+def cohort_sizes(cohorts: DataFrame, members: DataFrame, split_features: DataFrame) -> DataFrame:
+    """Per cohort: distinct source sites and training rows (cohorts without sources or rows count 0)."""
     counts = site_train_counts(split_features)
-    joined = members.join(counts, "source", "left")
+    joined = cohorts.join(members, C.COHORT_KEY, "left").join(counts, "source", "left")
     return joined.groupBy(*C.COHORT_KEY).agg(
         F.count_distinct("source").alias("n_sources"), F.coalesce(F.sum("_rows"), F.lit(0)).alias("n_rows")
     )
@@ -46,10 +51,10 @@ def cohort_site_audit(members: DataFrame, split_features: DataFrame) -> DataFram
     )
 
 
-def cohort_leakage_audit(members: DataFrame, split_features: DataFrame) -> DataFrame:
+def cohort_leakage_audit(cohorts: DataFrame, members: DataFrame, split_features: DataFrame) -> DataFrame:
     """Per cohort: training rows from test years and from the target site; ``leak`` flags either problem."""
     counts = site_train_counts(split_features)
-    joined = members.join(counts, "source", "left")
+    joined = cohorts.join(members, C.COHORT_KEY, "left").join(counts, "source", "left")
     out = joined.groupBy(*C.COHORT_KEY).agg(
         F.coalesce(F.sum("_late"), F.lit(0)).alias("test_year_rows"),
         F.coalesce(F.sum(F.when(F.col("source") == F.col("location"), F.col("_rows"))), F.lit(0)).alias("target_rows"),
@@ -114,10 +119,6 @@ def cohort_scaling_stats(members: DataFrame, split_features: DataFrame, inputs:
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def _sql_parts():
     from sward.operators.features import SPLIT_FEATURES_SQL
     from sward.operators.sites import COHORT_MEMBERS_SQL
@@ -127,10 +128,14 @@ def _sql_parts():
 
 _SPLIT, _MEMBERS = _sql_parts()
 _TRAIN_JOIN = f"""FROM ({_MEMBERS}) m LEFT JOIN (SELECT * FROM ({_SPLIT}) WHERE split = 'train') f ON f.Weather = m.source"""
+_EVERY_COHORT = """SELECT DISTINCT model_type, location_type, location FROM sites,
+  (VALUES ('local'), ('regional'), ('global')) s(model_type), (VALUES ('known'), ('unknown')) t(location_type)"""
+_EVERY_JOIN = f"""FROM ({_EVERY_COHORT}) LEFT JOIN ({_MEMBERS}) m USING (model_type, location_type, location)
+  LEFT JOIN (SELECT * FROM ({_SPLIT}) WHERE split = 'train') f ON f.Weather = m.source"""
 
 # Reference SQL: sources and training rows per cohort.
 TRAINING_COHORT_EXPORT_SQL = f"""SELECT model_type, location_type, location, COUNT(DISTINCT source) AS n_sources, COUNT(f.Weather) AS n_rows
-{_TRAIN_JOIN} GROUP BY model_type, location_type, location"""
+{_EVERY_JOIN} GROUP BY model_type, location_type, location"""
 
 # Reference SQL: sites present in each cohort's training rows.
 COHORT_SITE_AUDIT_SQL = f"""SELECT model_type, location_type, location, string_agg(DISTINCT f.Weather, ' ' ORDER BY f.Weather) AS sites,
@@ -142,7 +147,7 @@ COHORT_LEAKAGE_AUDIT_SQL = f"""SELECT model_type, location_type, location, test_
   test_year_rows > 0 OR (location_type = 'unknown' AND target_rows > 0) AS leak FROM (
   SELECT model_type, location_type, location, COUNT(CASE WHEN f.Year >= 2011 THEN 1 END) AS test_year_rows,
     COUNT(CASE WHEN f.Weather = location THEN 1 END) AS target_rows
-  {_TRAIN_JOIN} GROUP BY model_type, location_type, location)"""
+  {_EVERY_JOIN} GROUP BY model_type, location_type, location)"""
 
 
 def _scaling_sql() -> str:

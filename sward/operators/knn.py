@@ -29,14 +29,14 @@ def exact_knn(
     k: int,
     distance: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
     bound: Callable[[float], float],
-    max_rounds: int = 64,
 ) -> DataFrame:
     """Per point: rank 1..min(k, others), the neighbour's id and distance, ordered by distance then id.
 
     ``distance(left, right)`` builds the distance from column getters of the
     query and candidate points; it must be at least the Euclidean distance over
     ``grid_cols`` after ``bound`` (``bound(h)`` is the least distance of a point
-    whose grid coordinates differ by more than ``h``).
+    whose grid coordinates differ by more than ``h``). Points without coordinates
+    have no neighbours.
     """
     d = len(grid_cols)
     # Every round reads the points again; a stored table computes them once.
@@ -57,8 +57,10 @@ def exact_knn(
     cols = points.columns
     pending = points.select(*cols)
     results = None
-    for _ in range(max_rounds):
+    while True:
         radius = bound(h)
+        # Cells wider than the whole extent: the adjacent ones hold every point, so all points settle.
+        whole = h > extent
         cell = [F.floor(F.col(c) / F.lit(h)).cast("long") for c in grid_cols]
         base = points.select(*[F.col(c).alias(f"r_{c}") for c in cols], *[x.alias(f"_c{i}") for i, x in enumerate(cell)])
         q = pending.select(*[F.col(c).alias(f"l_{c}") for c in cols], *[x.alias(f"_q{i}") for i, x in enumerate(cell)])
@@ -71,18 +73,18 @@ def exact_knn(
         per = pairs.groupBy("_id").agg(
             F.count(F.lit(1)).alias("_cands"), F.count(F.when(F.col("_dist") <= radius, 1)).alias("_near")
         )
-        settled = per.where((F.col("_near") >= k) | (F.col("_cands") >= n - 1)).select("_id", "_cands", "_near")
+        settled = per.where(F.lit(whole) | (F.col("_near") >= k) | (F.col("_cands") >= n - 1)).select("_id", "_cands", "_near")
         w = Window.partitionBy("_id").orderBy("_dist", "_other")
         ranked = (
             pairs.join(settled, "_id")
-            .where((F.col("_cands") >= n - 1) | (F.col("_dist") <= radius))
+            .where(F.lit(whole) | (F.col("_cands") >= n - 1) | (F.col("_dist") <= radius))
             .select("_id", "_other", "_dist", F.row_number().over(w).alias("_rank"))
             .where(F.col("_rank") <= k)
         )
         results = ranked if results is None else results.unionByName(ranked)
         # A stored table keeps each round's plan short and survives lost executors.
         pending = stored(pending.join(settled.select(F.col("_id").alias(id_col)), id_col, "left_anti"), "knn_pending")
-        if pending.isEmpty():
+        if whole or pending.isEmpty():
             break
         h *= 2
     return results.select(

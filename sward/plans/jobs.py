@@ -8,6 +8,8 @@ inside the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sward import config as C
@@ -79,13 +81,14 @@ def error_by_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def residual_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One long table of absolute residuals of every stored scope, with site names."""
-    return PR.residual_report(_long(spark, folder), StudyTables(spark, folder).sites())
+    """Writes and returns one long table of absolute residuals of every stored scope, with site names."""
+    return stored(PR.residual_report(_long(spark, folder), StudyTables(spark, folder).sites()), "residual_report")
 
 
 def residual_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Residual rows of unknown sites without irrigation."""
-    return PR.residual_slice(residual_report(spark, folder), "unknown", 0)
+    report = PR.residual_report(_long(spark, folder), StudyTables(spark, folder).sites())
+    return PR.residual_slice(report, "unknown", 0)
 
 
 def residual_box_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,9 +294,11 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_cohort_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes split features and cohort memberships; returns each cohort's source and row counts."""
-    store = PL_.feature_pipeline(StudyTables(spark, folder), fresh_dir(spark, "training_cohort_export"))
-    return CO.cohort_sizes(store.members, store.split).select(*C.COHORT_KEY, "n_sources", "n_rows")
+    """Writes test rows and each cohort's training rows; returns each cohort's source and row counts."""
+    tables = StudyTables(spark, folder)
+    store = PL_.feature_pipeline(tables, fresh_dir(spark, "training_cohort_export"))
+    PL_.export_cohort_sets(store, os.path.join(store.folder, "training_sets"))
+    return CO.cohort_sizes(CO.every_cohort(tables.sites()), store.members, store.split).select(*C.COHORT_KEY, "n_sources", "n_rows")
 
 
 def cohort_site_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,7 +308,8 @@ def cohort_site_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Checks that no cohort trains on test years or, when held out, on its own site."""
-    out = CO.cohort_leakage_audit(_members(spark, folder), _split(spark, folder))
+    cohorts = CO.every_cohort(StudyTables(spark, folder).sites())
+    out = CO.cohort_leakage_audit(cohorts, _members(spark, folder), _split(spark, folder))
     return out.select("model_type", "location_type", "location", "test_year_rows", "target_rows", "leak")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sward import config as C
 from sward.operators.models import CohortModels, cohort_metrics
 from sward.operators.predictions import long_predictions, scope_error_summary
-from sward.plans.pipelines import FeatureStore, feature_pipeline, read_predictions, residual_pipeline
+from sward.plans.pipelines import FeatureStore, export_cohort_sets, feature_pipeline, read_predictions, residual_pipeline
 from sward.sources.tables import StudyTables
 from sward.sources.workdir import fresh_dir
 
@@ -281,6 +281,7 @@ def site_model_study(spark: SparkSession, folder: str) -> DataFrame:
 def full_study(spark: SparkSession, folder: str) -> DataFrame:
     """The whole study in one session: features, cohorts, models, then residual tables and box statistics."""
     out, store, cm = prepare(spark, folder, "full_study")
+    export_cohort_sets(store, os.path.join(out, "training_sets"))
     model_study(spark, store, cm, out)
     cm.release()
     wide = read_predictions(spark, os.path.join(out, "predictions"))

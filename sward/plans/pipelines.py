@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sward import config as C
 from sward.operators import features as FE
@@ -90,12 +91,17 @@ def export_cohort_sets(store: FeatureStore, path: str) -> DataFrame:
     """
     expanded = store.train.join(store.members.withColumnRenamed("source", "Weather"), "Weather")
     expanded.write.mode("errorifexists").partitionBy(*C.COHORT_KEY).parquet(path)
-    return store.train.sparkSession.read.parquet(path)
+    return store.train.sparkSession.read.schema(expanded.schema).parquet(path)
 
 
 def read_predictions(spark, path: str) -> DataFrame:
-    """Stored wide test predictions; location type and site come from the ``location_type=/location=`` folders."""
-    return spark.read.option("basePath", path).parquet(path)
+    """Stored wide test predictions; location type and site come from the ``location_type=/location=`` folders.
+
+    Both are read as text, so a site code of digits keeps its leading zeros.
+    """
+    found = spark.read.parquet(path).schema
+    named = StructType([StructField(f.name, StringType()) if f.name in ("location_type", "location") else f for f in found])
+    return spark.read.schema(named).parquet(path)
 
 
 def residual_pipeline(predictions: DataFrame, sites: DataFrame, folder: str) -> DataFrame:

@@ -13,13 +13,15 @@ from conftest import duck, frames_match
 from sward import config as C
 from sward.functions.dates import parse_run_date, parse_weather_date
 from sward.functions.run_id import decoded_columns, run_site
+from sward.operators import cohorts as CO
 from sward.operators import labels as LB
 from sward.operators import plots as PL
 from sward.operators import predictions as PR
 from sward.operators import quantiles as Q
 from sward.operators import sites as ST
 from sward.operators.knn import euclidean_bound, exact_knn
-from sward.plans import jobs
+from sward.plans import jobs, pipelines
+from sward.sources.tables import StudyTables
 
 
 def test_decode_run_id_slices(spark):
@@ -241,3 +243,36 @@ def test_approximate_residual_quartiles_within_rank_error(spark, sf001):
             exact_rank = 1 + (n - 1) * p
             ranks = [i + 1 for i, v in enumerate(vals) if v == row[col]]
             assert min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_cohort_sets_hold_the_counted_rows(spark, data_root, tmp_path):
+    tables = StudyTables(spark, f"{data_root}/sf0.01")
+    store = pipelines.feature_pipeline(tables, str(tmp_path / "study"))
+    written = pipelines.export_cohort_sets(store, str(tmp_path / "sets"))
+    got = {tuple(r)[:3]: r["count"] for r in written.groupBy(*C.COHORT_KEY).count().collect()}
+    sizes = CO.cohort_sizes(CO.every_cohort(tables.sites()), store.members, store.split).collect()
+    assert got and got == {tuple(r[c] for c in C.COHORT_KEY): r["n_rows"] for r in sizes if r["n_rows"]}
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        pipelines.export_cohort_sets(store, str(tmp_path / "sets"))
+
+
+def test_a_lone_site_has_cohorts_without_sources(spark):
+    sites = spark.createDataFrame([("W0001",)], "location string")
+    members = spark.createDataFrame([("local", "known", "W0001", "W0001")], "model_type string, location_type string, location string, source string")
+    split = spark.createDataFrame([("W0001", 1990, "train")], "Weather string, Year int, split string")
+    cohorts = CO.every_cohort(sites)
+    sizes = {(r["model_type"], r["location_type"]): (r["n_sources"], r["n_rows"]) for r in CO.cohort_sizes(cohorts, members, split).collect()}
+    assert len(sizes) == 6 and sizes.pop(("local", "known")) == (1, 1) and set(sizes.values()) == {(0, 0)}
+    assert [r["leak"] for r in CO.cohort_leakage_audit(cohorts, members, split).collect()] == [False] * 6
+
+
+def test_stored_predictions_keep_zeros_of_site_codes(spark, tmp_path):
+    rows = spark.createDataFrame([("known", "00012", 1.5)], "location_type string, location string, local_model double")
+    rows.write.partitionBy("location_type", "location").parquet(str(tmp_path / "p"))
+    assert pipelines.read_predictions(spark, str(tmp_path / "p")).first()["location"] == "00012"
+
+
+def test_knn_with_repeated_and_missing_points(spark):
+    points = spark.createDataFrame([("a", 0.0), ("a", 0.0), ("b", 1.0), ("c", None)], "id string, x double")
+    got = exact_knn(points, "id", ["x"], 3, lambda left, right: F.abs(left("x") - right("x")), euclidean_bound)
+    assert {(r["id"], r["neighbour"], r["distance"]) for r in got.collect()} == {("a", "b", 1.0), ("b", "a", 1.0)}

@@ -13,6 +13,7 @@ from conftest import duck, frames_match
 from sward import config as C
 from sward.functions.dates import parse_run_date, parse_weather_date
 from sward.functions.run_id import decoded_columns, run_site
+from sward.operators import audits as AU
 from sward.operators import cohorts as CO
 from sward.operators import labels as LB
 from sward.operators import plots as PL
@@ -54,6 +55,14 @@ def test_date_layouts(spark):
     assert d["05/Mar/1990x"][1] is None
 
 
+def test_weather_gaps_worked_example(spark):
+    days = ["1/2/1980", "01/02/1980 00:00", "4/2/1980", "31/02/1980"]
+    weather = spark.createDataFrame([("W0001", d) for d in days], "Weather string, Date string")
+    (row,) = AU.weather_gap_audit(weather).collect()
+    assert (str(row["first_date"]), str(row["last_date"])) == ("1980-02-01", "1980-02-04")
+    assert tuple(row)[3:] == (2, 2, 1, 1)
+
+
 def _long(spark, rows):
     schema = "location_type string, location string, model_type string, prediction double, target_var double, " \
              "Year int, SoilWater int, SoilFertility int, Irrigation int, FertMonth int, FertDay int, FertRate int"

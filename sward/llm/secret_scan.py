@@ -1,7 +1,7 @@
 """Secrets in texts, also behind layers of encoding.
 
-A text is a layer. Each layer is searched for secrets and for encoded runs: URL escapes, Unicode
-escapes, base64 and, in bytes from base64, gzip or zlib data. What a run decodes to joins the
+A text is a layer. Each layer is searched for secrets and for encodings: URL escapes, Unicode
+escapes, base64 and, in bytes from base64, gzip or zlib data. What they decode to joins the
 worklist as a new layer, until no layer yields a new one. A layer seen before, at the same place,
 isn't opened again, so that runs which decode to each other end. Every layer remembers where its
 characters come from, so a secret found at any depth has a span in the text itself.
@@ -13,10 +13,10 @@ import base64
 import binascii
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
-from urllib.parse import unquote_to_bytes
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,6 +30,7 @@ KINDS = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 24, 0),
 }
 URL_RUN = re.compile(r"[\w.~:/?=&+%-]+")
+URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
 UNICODE_RUN = re.compile(r"[\x21-\x7e]+")
 UNICODE_ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
@@ -64,28 +65,16 @@ def plain_secrets(text: str) -> Iterator[Secret]:
                 yield Secret(m.start(), rank, m.end())
 
 
-def unescaped(run: str) -> tuple[str, list[int]]:
-    """A run without its Unicode escapes, and the offset in the run of each character."""
-    out, at, before = [], [], 0
-    for m in UNICODE_ESCAPE.finditer(run):
-        out += [*run[before : m.start()], chr(int(m[1] or m[2], 16))]
-        at += [*range(before, m.start()), m.start()]
+def unescaped(text: str, escape: re.Pattern) -> tuple[str, Callable[[int], int]]:
+    """A text with its escapes replaced by their characters, and a function from offsets in it to the old ones."""
+    out, ends, cut, before, length = [], [], [0], 0, 0
+    for m in escape.finditer(text):
+        out += [text[before : m.start()], chr(int(m[m.lastindex], 16))]
+        length += m.start() - before + 1
         before = m.end()
-    return "".join([*out, *run[before:]]), [*at, *range(before, len(run) + 1)]
-
-
-def unquoted(run: str) -> tuple[str, list[int]]:
-    """A run without its URL escapes, and the offset in the run of each character."""
-    text = unquote_to_bytes(run).decode("latin-1")
-    at, i = [], 0
-    while i < len(run):
-        if run[i] == "%" and re.match("[0-9A-Fa-f]{2}", run[i + 1 : i + 3]):
-            at.append(i)
-            i += 3
-        else:
-            at += [i] * len(run[i].encode())
-            i += 1
-    return text, [*at, len(run)]
+        ends.append(length)
+        cut.append(before - length)
+    return "".join([*out, text[before:]]), lambda i: i + cut[bisect_right(ends, i)]
 
 
 def unpacked(run: str) -> tuple[str, list[int] | None]:
@@ -109,25 +98,35 @@ def unpacked(run: str) -> tuple[str, list[int] | None]:
 
 
 def inner_layers(layer: Layer) -> Iterator[Layer]:
-    """The layers that a layer's encoded runs decode to."""
+    """The layers that a layer's escapes and encoded runs decode to.
+
+    Escapes are decoded in the whole layer, so that a name and its value stay side by side, and in each run
+    alone, where no name before the run can take its first word for a value.
+    """
     if not MAYBE_ENCODED.search(layer.text):
         return
-    for pattern, decode in ((URL_RUN, unquoted), (UNICODE_RUN, unescaped), (BASE64_RUN, unpacked)):
-        if pattern is URL_RUN and "%" not in layer.text or pattern is UNICODE_RUN and "\\" not in layer.text:
+    for escape, run in ((URL_ESCAPE, URL_RUN), (UNICODE_ESCAPE, UNICODE_RUN)):
+        if not escape.search(layer.text):
             continue
-        for m in pattern.finditer(layer.text):
-            if pattern is URL_RUN and "%" not in m[0] or pattern is UNICODE_RUN and "\\" not in m[0]:
-                continue
-            text, at = decode(m[0])
-            if not text or text == m[0]:
-                continue
+        runs = [(m.start(), m[0]) for m in run.finditer(layer.text) if escape.search(m[0])]
+        for first, part in {(0, layer.text), *runs}:
+            text, at = unescaped(part, escape)
 
-            def place(start: int, end: int, first=m.start(), last=m.end(), at=at) -> tuple[int, int]:
-                if at is None:
-                    return layer.place(first, last)
-                return layer.place(first + at[start], first + max(at[end], at[start] + 1))
+            def place(start: int, end: int, first=first, at=at) -> tuple[int, int]:
+                return layer.place(first + at(start), first + at(end))
 
             yield Layer(text, place)
+    for m in BASE64_RUN.finditer(layer.text):
+        text, at = unpacked(m[0])
+        if not text:
+            continue
+
+        def place(start: int, end: int, first=m.start(), last=m.end(), at=at) -> tuple[int, int]:
+            if at is None:
+                return layer.place(first, last)
+            return layer.place(first + at[start], first + max(at[end], at[start] + 1))
+
+        yield Layer(text, place)
 
 
 def find_secrets(text: str | None) -> tuple[list[Secret], list[Secret]]:

@@ -10,7 +10,6 @@ characters come from, so a secret found at any depth has a span in the text itse
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from bisect import bisect_right
@@ -33,10 +32,14 @@ URL_RUN = re.compile(r"[\w.~:/?=&+%-]+")
 URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
 UNICODE_RUN = re.compile(r"[\x21-\x7e]+")
 UNICODE_ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
-BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-PRINTED = re.compile(rb"[\t\n\r\x20-\x7e\x80-\xff]*")
-#: The texts that any encoded layer holds, for a quick look before the runs are searched.
-MAYBE_ENCODED = re.compile(r"%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{16}")
+#: An ordinary word that starts a line and goes on with others: it doesn't belong to base64 on the line before.
+PROSE = r"""(?:[A-Za-z][a-z]{0,14}|[A-Z]{1,15})(?![A-Za-z0-9+/_=-]|[ \t]*(?:[<>)\]}]|["'](?!\w)|\r?\n|\Z))"""
+#: Base64, also wrapped.
+BASE64_RUN = re.compile(rf"[A-Za-z0-9+/_-]++(?:[ \t]*\r?\n[ \t]*(?!{PROSE})[A-Za-z0-9+/_-]++)*+={{0,2}}")
+#: Characters of base64 that the shortest secret takes.
+LEAST_BASE64 = 16
+#: How gzip and zlib streams begin.
+COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,7 @@ class Layer:
 
     text: str
     place: Callable[[int, int], tuple[int, int]]
+    packed: bool = False  # its characters are bytes, of which some may be compressed or part of UTF-16
 
 
 @dataclass(frozen=True, order=True)
@@ -77,24 +81,43 @@ def unescaped(text: str, escape: re.Pattern) -> tuple[str, Callable[[int], int]]
     return "".join([*out, text[before:]]), lambda i: i + cut[bisect_right(ends, i)]
 
 
-def unpacked(run: str) -> tuple[str, list[int] | None]:
-    """What a base64 run holds, after decompression where it is compressed, or "".
+def from_base64(run: str) -> Iterator[tuple[str, Callable[[int, int], tuple[int, int]]]]:
+    """The bytes of a base64 run from each of its first four characters, and where parts of them lie in the run.
 
-    The offsets are None for compressed data, whose parts have no place of their own.
+    Text right before the encoded part, as in a path, can shift its start to any of the four.
     """
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-    except (binascii.Error, ValueError):
-        return "", None
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+    body, lines, length = [], [], 0
+    for line in re.finditer(r"[A-Za-z0-9+/_-]+", run):
+        lines.append(length)
+        body.append((line[0], line.start() - length))
+        length += len(line[0])
+    joined = "".join(line for line, _ in body).replace("-", "+").replace("_", "/")
+
+    def at(i: int) -> int:
+        return i + body[bisect_right(lines, i) - 1][1]
+
+    for skipped in range(4):
+        chars = joined[skipped:]
+        chars = chars[: len(chars) - (len(chars) % 4 == 1)]
+        data = base64.b64decode(chars + "=" * (-len(chars) % 4))
+
+        def place(start: int, end: int, skipped=skipped, size=len(data)) -> tuple[int, int]:
+            first = skipped + start * 4 // 3
+            last = len(run) if end == size else at(max(skipped + end * 4 // 3 - 1, first)) + 1
+            return at(first), last
+
+        yield data.decode("latin-1"), place
+
+
+def decompressed(data: bytes) -> Iterator[tuple[str, int, int]]:
+    """What each gzip or zlib stream in some bytes holds, and where the stream starts and ends."""
+    for m in COMPRESSED.finditer(data):
+        stream = zlib.decompressobj(47)
         try:
-            return zlib.decompressobj(47).decompress(data).decode("latin-1"), None
+            text = stream.decompress(memoryview(data)[m.start() :])
         except zlib.error:
-            return "", None
-    if not PRINTED.fullmatch(data) or sum(b > 127 for b in data) * 4 > len(data):
-        return "", None
-    return data.decode("latin-1"), [i * 4 // 3 for i in range(len(data))] + [len(run)]
+            continue
+        yield text.decode("latin-1"), m.start(), len(data) - len(stream.unused_data)
 
 
 def inner_layers(layer: Layer) -> Iterator[Layer]:
@@ -103,8 +126,6 @@ def inner_layers(layer: Layer) -> Iterator[Layer]:
     Escapes are decoded in the whole layer, so that a name and its value stay side by side, and in each run
     alone, where no name before the run can take its first word for a value.
     """
-    if not MAYBE_ENCODED.search(layer.text):
-        return
     for escape, run in ((URL_ESCAPE, URL_RUN), (UNICODE_ESCAPE, UNICODE_RUN)):
         if not escape.search(layer.text):
             continue
@@ -117,16 +138,23 @@ def inner_layers(layer: Layer) -> Iterator[Layer]:
 
             yield Layer(text, place)
     for m in BASE64_RUN.finditer(layer.text):
-        text, at = unpacked(m[0])
-        if not text:
+        if len(m[0]) < LEAST_BASE64:
             continue
-
-        def place(start: int, end: int, first=m.start(), last=m.end(), at=at) -> tuple[int, int]:
-            if at is None:
-                return layer.place(first, last)
-            return layer.place(first + at[start], first + max(at[end], at[start] + 1))
-
-        yield Layer(text, place)
+        for text, within in from_base64(m[0]):
+
+            def place(start: int, end: int, first=m.start(), within=within) -> tuple[int, int]:
+                start, end = within(start, end)
+                return layer.place(first + start, first + end)
+
+            yield Layer(text, place, packed=True)
+    if layer.packed:
+        for text, first, last in decompressed(layer.text.encode("latin-1")):
+            whole = layer.place(first, last)  # parts of compressed data have no place of their own
+            yield Layer(text, lambda start, end, whole=whole: whole, packed=True)
+        if "\0" in layer.text:
+            kept = [i for i, c in enumerate(layer.text) if c != "\0"]
+            if kept:
+                yield Layer(layer.text.replace("\0", ""), lambda start, end: layer.place(kept[start], kept[end - 1] + 1))
 
 
 def find_secrets(text: str | None) -> tuple[list[Secret], list[Secret]]:

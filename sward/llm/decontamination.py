@@ -2,7 +2,7 @@
 
 Windows of about an item's length slide over each document and get a SimHash of their word pairs.
 The windows of an item start at each offset within a step, so one of them aligns with a window of
-any document that holds it. Fingerprints are compared by four blocks of 16 bits: two that differ in at
+any document that holds it. Long items have such windows all along, as a copy can differ in any part. Fingerprints are compared by four blocks of 16 bits: two that differ in at
 most 11 bits differ in at most 2 bits of some block, and an index of each block lists all items
 within that. What remains is verified by the weighted similarity of five-word shingles.
 """
@@ -24,12 +24,12 @@ SIMILARITY = 0.75
 BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 2
 #: Bits in which fingerprints may differ: with one more, each block could differ in 3.
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
-#: Items that are indexed and broadcast at once; more are searched in several passes.
-ITEMS_AT_ONCE = 1_000
+#: Items, and words of them, that are indexed and broadcast at once; more are searched in several passes.
+ITEMS_AT_ONCE, ITEM_WORDS_AT_ONCE = 1_000, 100_000
 #: Words of which the bit counts are held at once.
 WORDS_AT_ONCE = 1 << 16
 EIGHT_ONES, HIGH_BITS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
-#: Most words in a window; longer items are found by their first words.
+#: Most words in a window; longer items are found by several windows.
 LONGEST_WINDOW = 120
 FLIPS = np.array([sum(1 << b for b in bits) for n in range(BLOCK_RADIUS + 1) for bits in combinations(range(BLOCK_BITS), n)], np.uint64)
 
@@ -65,6 +65,12 @@ def window_of(length: int) -> tuple[int, int]:
     return size, max(1, size // 8)
 
 
+def groups_of(length: int, size: int, step: int) -> list[int]:
+    """Where the groups of ``step`` successive windows begin in an item: one after another up to its end."""
+    last = max(0, length - size - step + 1)
+    return [*range(0, last, size), last] if last >= step else [0]
+
+
 class Index:
     """Fingerprints of the items that share a window size, found by any block of their bits."""
 
@@ -72,10 +78,12 @@ class Index:
         self.size, self.step = size, step
         prints, owners, offsets = [], [], []
         for i, words in items:
-            starts = range(min(step, len(words) - size + 1))
-            prints.append(simhash(bit_totals(words), 0, len(starts), 1, size))
-            owners += [i] * len(starts)
-            offsets += starts
+            totals = bit_totals(words)
+            for first in groups_of(len(words), size, step):
+                starts = range(first, min(first + step, len(words) - size + 1))
+                prints.append(simhash(totals, first, starts.stop, 1, size))
+                owners += [i] * len(starts)
+                offsets += starts
         self.prints, self.owners, self.offsets = np.concatenate(prints), np.array(owners), np.array(offsets)
         self.tables = []
         for b in range(BLOCKS):
@@ -169,7 +177,8 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", t
     Null and empty texts and items match nothing. Equal items are each listed.
     """
     items = benchmark.select(F.col(item).alias("id"), word_hashes(F.lower("text"), LETTERS_APART).alias("words")).where(F.size("words") > 1)
-    passes = max(1, ceil(items.count() / ITEMS_AT_ONCE))
+    n, size = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
+    passes = max(1, ceil(n / ITEMS_AT_ONCE), ceil(size / ITEM_WORDS_AT_ONCE))
     kind = benchmark.schema[item].dataType.simpleString()
     arrays = []
     for n in range(passes):

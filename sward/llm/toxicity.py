@@ -96,9 +96,9 @@ GRAMMAR_START = "start|start|start"
 
 @dataclass
 class ToxicityModel:
-    """Insult stems with their weights, and the weights of clause labels."""
+    """Insult stems, each with its weight and the words it must begin in a text to count, and the weights of clause labels."""
 
-    stems: dict[str, float] = field(default_factory=dict)
+    stems: dict[str, tuple[float, int]] = field(default_factory=dict)
     weights: list[float] = field(default_factory=lambda: [INTERCEPT, *LABELS.values()])
 
     def __post_init__(self):
@@ -112,9 +112,9 @@ class ToxicityModel:
             self._words = ahocorasick.Automaton()
             for kind, words in WORDS.items():
                 for word in words.split():
-                    self._words.add_word(word, (kind, len(word), 1.0, True))
-            for stem, weight in self.stems.items():
-                self._words.add_word(stem, ("insult", len(stem), weight, False))
+                    self._words.add_word(word, (kind, word, 1.0, 0))
+            for stem, (weight, least) in self.stems.items():
+                self._words.add_word(stem, ("insult", stem, weight, least))
             self._words.make_automaton()
         return self._words
 
@@ -123,9 +123,14 @@ class ToxicityModel:
         found = dict.fromkeys(LABELS, 0.0)
         state, weight, before = GRAMMAR_START, 0.0, 0
         low = (text or "").lower()
-        for at, (kind, length, own, whole) in self._marked().iter(low):
-            start = at + 1 - length
-            if start and low[start - 1].isalnum() or whole and low[at + 1 : at + 2].isalnum():
+        hits = []
+        for at, (kind, word, own, least) in self._marked().iter(low):
+            start = at + 1 - len(word)
+            if not (start and low[start - 1].isalnum() or not least and low[at + 1 : at + 2].isalnum()):
+                hits.append((start, at, kind, word, own, least))
+        times = Counter(word for _, _, _, word, _, _ in hits)
+        for start, at, kind, word, own, least in hits:
+            if times[word] < least:
                 continue
             if CLAUSE_END.search(low, before, start):
                 state, label = GRAMMAR[state, "end"]
@@ -163,10 +168,10 @@ def fit_weights(features: np.ndarray, toxic: np.ndarray, ridge: float = 0.5) ->
     return [float(w[0]), *np.maximum(w[1:], 0).tolist()]
 
 
-def stem_counts(chosen: dict[str, float]):
+def stem_counts(chosen: dict[str, tuple[float, int]]):
     """In how many toxic and other texts each stem begins a word, and begins words twice.
 
-    Toxic texts in which stems of ``chosen`` begin two words are explained and no longer count.
+    Toxic texts in which a stem of ``chosen`` begins as many words as it must are explained and no longer count.
     """
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,13 +183,13 @@ def stem_counts(chosen: dict[str, float]):
                 for word, n in words.items():
                     for letters in range(STEM_LETTERS[0], min(STEM_LETTERS[1], len(word)) + 1):
                         stems[word[:letters]] += n
-                if toxic and sum(stems[s] for s in chosen if s in stems) > 1:
+                if toxic and any(stems[s] >= least for s, (_, least) in chosen.items() if s in stems):
                     continue
                 for stem, n in stems.items():
                     of = counts[stem]
                     of[toxic] += 1
                     of[2 + toxic] += n > 1
-        rows = [(stem, *of) for stem, of in counts.items() if of[1] or of[0] > 1]
+        rows = [(stem, *of) for stem, of in counts.items()]
         yield pd.DataFrame(rows, columns=["stem", "other", "toxic", "other_twice", "toxic_twice"])
 
     return counted
@@ -201,15 +206,15 @@ def evidence(toxic: str, other: str, all_toxic: int, all_other: int):
     return F.when(t / n > 2 * o / m, ratio).otherwise(0.0)
 
 
-def new_stems(known: DataFrame, all_toxic: int, all_other: int, chosen: dict[str, float]) -> dict[str, float]:
+def new_stems(known: DataFrame, all_toxic: int, all_other: int, chosen: dict[str, tuple[float, int]]) -> dict[str, tuple[float, int]]:
     """Stems with the strongest link to toxic texts that ``chosen`` doesn't explain, and their weights."""
     columns = ["other", "toxic", "other_twice", "toxic_twice"]
     counts = known.mapInPandas(stem_counts(chosen), "stem string, " + ", ".join(f"{c} long" for c in columns))
     counts = counts.groupBy("stem").agg(*(F.sum(c).alias(c) for c in columns))
-    link = F.greatest(*(evidence(f"toxic{x}", f"other{x}", all_toxic, all_other) for x in ("", "_twice")))
-    top = counts.withColumn("link", link).where(F.col("link") >= LEAST_EVIDENCE)
+    once, twice = (evidence(f"toxic{x}", f"other{x}", all_toxic, all_other) for x in ("", "_twice"))
+    top = counts.withColumns({"link": F.greatest(once, twice), "repeated": twice > once}).where(F.col("link") >= LEAST_EVIDENCE)
     top = top.orderBy(F.desc("link"), F.desc(F.length("stem")), "stem").limit(MOST_STEMS).collect()
-    found: dict[str, float] = {}
+    found: dict[str, tuple[float, int]] = {}
     begun: set[str] = set()
     for row in top:
         stem = row["stem"]
@@ -217,8 +222,9 @@ def new_stems(known: DataFrame, all_toxic: int, all_other: int, chosen: dict[str
             break
         if stem in begun or any(stem[:k] in found or stem[:k] in chosen for k in range(1, len(stem) + 1)):
             continue  # a shorter or longer form of it tells more
-        odds = (row["toxic"] + 0.5) / (all_toxic + 1) / ((row["other"] + 0.5) / (all_other + 1))
-        found[stem] = min(3.0, math.log(odds) / 2)
+        toxic, other = (row["toxic_twice"], row["other_twice"]) if row["repeated"] else (row["toxic"], row["other"])
+        odds = (toxic + 0.5) / (all_toxic + 1) / ((other + 0.5) / (all_other + 1))
+        found[stem] = min(3.0, math.log(odds) / 2), 2 if row["repeated"] else 1
         begun.update(stem[:k] for k in range(1, len(stem)))
     return found
 
@@ -236,7 +242,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
     n = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     if not n.get(1) or not n.get(0):
         return ToxicityModel()
-    stems: dict[str, float] = {}
+    stems: dict[str, tuple[float, int]] = {}
     for _ in range(ROUNDS):
         found = new_stems(known, n[1], n[0], stems)
         if not found:

@@ -14,10 +14,12 @@ from sward.llm import (
     decontamination,
     fingerprints,
     html_text,
+    language_id,
     near_duplicates,
     repeated_passages,
     secret_scan,
     sharding,
+    source_divergence,
     token_counts,
     toxicity,
 )
@@ -90,3 +92,17 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 400 bytes that occur elsewhere, as a digest."""
     out = repeated_passages.remove_repeated(table(spark, folder, "documents"))
     return out.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the languages given for four fifths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+    languages = language_id.learn(docs.where(~held))
+    found = language_id.identified(docs.select("doc_id", held, "text"), languages)
+    return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def word_use_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """How sources of a language differ in their use of its common words."""
+    return source_divergence.divergence(table(spark, folder, "documents"))

@@ -2,72 +2,89 @@
 
 Plan, in the order Spark runs it:
 
-1. Scan the simulation columns the features need and keep fertilised rows
+1. Scan the simulation columns the features need and keep the wanted rows
    inside the day window (the filter runs below the weather join).
 2. Join weather reduced to one row per site and day (no fan-out).
-3. Reduce to one row per run ID: per bucket, the weighted sum of values and
-   the weighted count of non-NULL values. Spark combines map-side, so the
-   shuffle carries one row per run ID and partition, not one per day.
+3. Reduce to one row per run ID and bucket: for each variable the weighted sum
+   of values and the weighted count of non-NULL values. Spark combines
+   map-side, so the shuffle carries at most one row per run ID, bucket and
+   partition, not one per day.
 4. Join labels reduced to one row per run ID; the label count weights the run.
-5. Decode the run parameters once per run ID and roll up to the run key.
-6. Keep runs whose scenario has a control run (a semi-join at run grain).
+5. Decode the run parameters once per run ID and sum up to the run key.
+6. Keep runs whose scenario has a control run (a semi-join at run grain), then
+   lay the buckets side by side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sward import config as C
 from sward.operators import panel as P
 
+# Column names of a bucket: its width and first day, its paired rows, and per variable a sum and a count.
+BUCKET = ["width", "first_day"]
+ROWS = "paired_rows"
+
 
-ROWS = "__rows"
+def window_variables(window: C.FeatureWindow) -> list[str]:
+    return [v for family, names in ((window.weather, window.weather_variables), (window.state, window.state_variables)) if family for v in names]
 
 
-def _token(day):
-    return F.when(day < 0, F.concat(F.lit("m"), (-day).cast("string"))).otherwise(day.cast("string"))
+def _first_day(window: C.FeatureWindow, width: int) -> Column:
+    """The first day of the bucket that holds ``day``, NULL for days in no bucket."""
+    starts = window.bucket_starts(width)
+    if not starts:
+        return F.lit(None).cast("int")
+    day = F.col("day")
+    start = F.lit(starts[0]) + F.floor((day - F.lit(starts[0])) / width).cast("int") * width
+    return F.when(day.between(starts[0], starts[-1] + width - 1), start)
 
 
-def run_partials(simulations: DataFrame, weather: DataFrame, window: C.FeatureWindow) -> DataFrame:
-    """Per fertilised run ID with weather, in long form: (File, feature, s, c).
+def paired_days(simulations: DataFrame, weather: DataFrame, window: C.FeatureWindow, fertilised: bool = True) -> DataFrame:
+    """Daily rows of the window with weather, each with the bucket of every width that it falls into.
 
-    Each paired day emits one entry per variable into the bucket that holds
-    it: ``s`` is the weighted sum of values and ``c`` the weighted count of
-    non-NULL values. One extra entry per day (feature ``__rows``) counts the
-    paired rows. Entries are summed per run ID and feature; Spark combines
-    them map-side, so the shuffle carries one row per run ID and feature.
+    Per variable v, ``sum_v`` and ``cnt_v`` hold the weighted sum and count of its non-NULL values.
+    ``fertilised`` picks runs with a rate other than 0; otherwise runs with rate 0 are returned.
     """
     state = list(window.state_variables) if window.state else []
     weather_vars = list(window.weather_variables) if window.weather else []
-    rows = P.simulation_rows(simulations, state).where(
-        (F.col("FertRate") != 0) & (F.col("day") >= window.lower) & (F.col("day") < window.upper)
-    )
+    rate = F.col("FertRate") != 0 if fertilised else F.col("FertRate") == 0
+    rows = P.simulation_rows(simulations, state).where(rate & (F.col("day") >= window.lower) & (F.col("day") < window.upper))
     paired = P.pair_with_weather(rows, P.weather_by_day(weather, weather_vars))
-    day, weight = F.col("day"), F.col(P.WEIGHT)
-    entries = [F.struct(F.lit(ROWS).alias("feature"), weight.cast("double").alias("s"), weight.cast("double").alias("c"))]
-    for width in window.widths:
-        starts = window.bucket_starts(width)
-        if not starts:
-            continue
-        first, last = starts[0], starts[-1] + width - 1
-        start = F.lit(first) + F.floor((day - F.lit(first)) / width).cast("int") * width
-        name = F.when(day.between(first, last), F.concat_ws("_", F.lit("avg"), F.lit("{v}"), _token(start), _token(start + width - 1)))
-        for v in weather_vars:
-            entries.append(F.struct(
-                F.regexp_replace(name, "\\{v\\}", v).alias("feature"),
-                F.col(f"_sum_{v}").alias("s"), F.col(f"_cnt_{v}").cast("double").alias("c"),
-            ))
-        for v in state:
-            present = F.col(v).isNotNull()
-            entries.append(F.struct(
-                F.regexp_replace(name, "\\{v\\}", v).alias("feature"),
-                F.when(present, F.col(v) * weight).alias("s"), F.when(present, weight).cast("double").alias("c"),
-            ))
-    long = paired.select("File", F.explode(F.array(*entries)).alias("e")).where(F.col("e.feature").isNotNull())
-    return long.groupBy("File", F.col("e.feature").alias("feature")).agg(
-        F.sum("e.s").alias("s"), F.sum("e.c").alias("c")
-    )
+    weight = F.col(P.WEIGHT)
+    values = [F.col(f"_{part}_{v}").cast("double").alias(f"{part}_{v}") for v in weather_vars for part in ("sum", "cnt")]
+    for v in state:
+        values += [(F.col(v) * weight).alias(f"sum_{v}"), F.when(F.col(v).isNotNull(), weight).cast("double").alias(f"cnt_{v}")]
+    buckets = [F.struct(F.lit(w).alias("width"), _first_day(window, w).alias("first_day")) for w in window.widths]
+    return paired.select("File", "day", weight.alias(ROWS), *values, F.inline(F.array(*buckets)))
+
+
+def bucket_sums(days: DataFrame, variables: list[str]) -> DataFrame:
+    """Per run ID and bucket, the paired rows and each variable's weighted sum and count."""
+    sums = [F.sum(f"{part}_{v}").alias(f"{part}_{v}") for v in variables for part in ("sum", "cnt")]
+    return days.groupBy("File", *BUCKET).agg(F.sum(ROWS).alias(ROWS), *sums)
+
+
+def laid_out(per_bucket: DataFrame, window: C.FeatureWindow, keys: list[str], kept: list[Column]) -> DataFrame:
+    """One row per key with every average of the window as a column, after the aggregates ``kept``.
+
+    An average is NULL where its bucket has no value.
+    """
+    averages = []
+    for _, v, a, b in window.buckets():
+        here = (F.col("width") == b - a + 1) & (F.col("first_day") == a)
+        averages.append(F.max(F.when(here, F.try_divide(F.col(f"sum_{v}"), F.col(f"cnt_{v}")))).alias(C.feature_name(v, a, b)))
+    return per_bucket.groupBy(*keys).agg(*kept, *averages)
+
+
+def labelled_runs(simulations: DataFrame, weather: DataFrame, per_file: DataFrame, labels: DataFrame, window: C.FeatureWindow) -> DataFrame:
+    """``per_file`` rows whose run ID has a label and whose scenario has a control run, with run parameters."""
+    decoded = P.with_decoded(per_file.join(P.grass_clover_labels(labels), "File", "inner"))
+    return P.keep_screened(decoded, P.screened_scenarios(P.baseline_totals(simulations, weather), window.drop_zero_baseline))
 
 
 def run_features(
@@ -84,22 +101,52 @@ def run_features(
     ``target_var`` is the least label of the run key. ``with_days`` adds
     ``n_days``, the number of such rows.
     """
-    names = window.feature_names()
-    labelled = run_partials(simulations, weather, window).join(P.grass_clover_labels(labels), "File", "inner")
-    decoded = P.with_decoded(labelled)
-    weight = F.col("_labels")
-    per_key = decoded.groupBy(*C.RUN_KEY, "feature").agg(
-        F.sum(F.col("s") * weight).alias("S"), F.sum(F.col("c") * weight).alias("N"), F.min("_label").alias("_label")
+    variables = window_variables(window)
+    sums = bucket_sums(paired_days(simulations, weather, window), variables)
+    runs = labelled_runs(simulations, weather, sums, labels, window)
+    weighted = [F.sum(F.col(f"{part}_{v}") * F.col("_labels")).alias(f"{part}_{v}") for v in variables for part in ("sum", "cnt")]
+    per_bucket = runs.groupBy(*C.RUN_KEY, *BUCKET).agg(
+        F.min("_label").alias("_label"), F.sum(F.col(ROWS) * F.col("_labels")).alias(ROWS), *weighted
     )
-    value = F.when(F.col("feature") == ROWS, F.col("S")).otherwise(F.try_divide(F.col("S"), F.col("N")))
-    screened = P.keep_screened(per_key, P.screened_scenarios(P.baseline_totals(simulations, weather), window.drop_zero_baseline))
-    wide = screened.withColumn("value", value).groupBy(*C.RUN_KEY).pivot("feature", names + [ROWS]).agg(
-        F.first("value").alias("v"), F.min("_label").alias("l")
+    first_width = F.col("width") == window.widths[0]
+    kept = [F.min("_label").alias(C.LABEL), F.sum(F.when(first_width, F.col(ROWS))).alias("n_days")]
+    wide = laid_out(per_bucket, window, C.RUN_KEY, kept)
+    return wide.select(*C.RUN_KEY, *window.feature_names(), C.LABEL, *(["n_days"] if with_days else []))
+
+
+def unlabelled_features(simulations: DataFrame, weather: DataFrame, window: C.FeatureWindow = C.FeatureWindow(),
+                        fertilised: bool = True) -> DataFrame:
+    """Averages of every complete run key with weather in the window, whether or not it has labels or a control run."""
+    variables = window_variables(window)
+    decoded = P.with_decoded(bucket_sums(paired_days(simulations, weather, window, fertilised), variables))
+    whole = reduce(Column.__and__, [F.col(k).isNotNull() for k in C.RUN_KEY])
+    sums = [F.sum(f"{part}_{v}").alias(f"{part}_{v}") for v in variables for part in ("sum", "cnt")]
+    per_bucket = decoded.where(whole).groupBy(*C.RUN_KEY, *BUCKET).agg(*sums)
+    return laid_out(per_bucket, window, C.RUN_KEY, [F.count(F.lit(1)).alias("_buckets")]).drop("_buckets")
+
+
+def bucket_coverage(simulations: DataFrame, weather: DataFrame, labels: DataFrame, window: C.FeatureWindow = C.FeatureWindow()) -> DataFrame:
+    """Per feature row and bucket, on how many days each variable has a value, and how many averages are thin.
+
+    Days are bits of a number for each run ID, so that run IDs with the same
+    run key can be merged and a day in several of them counts once. An average
+    is thin if one or two days feed it.
+    """
+    variables = window_variables(window)
+    width = window.widths[0]
+    bit = F.expr("shiftleft(1L, day - first_day)")
+    days = [F.bit_or(F.when(F.col(f"cnt_{v}") > 0, bit)).alias(v) for v in variables]
+    per_file = paired_days(simulations, weather, window).groupBy("File", *BUCKET).agg(*days)
+    merged = labelled_runs(simulations, weather, per_file, labels, window).groupBy(*C.RUN_KEY, *BUCKET).agg(
+        *[F.bit_or(v).alias(v) for v in variables]
     )
-    cols = [F.col(f"{n}_v").cast("double").alias(n) for n in names] + [F.col(f"{ROWS}_l").alias(C.LABEL)]
-    if with_days:
-        cols.append(F.col(f"{ROWS}_v").cast("long").alias("n_days"))
-    return wide.select(*C.RUN_KEY, *cols)
+    starts = window.bucket_starts(width)
+    held = merged.groupBy(*C.RUN_KEY).pivot("first_day", starts).agg(F.first(F.struct(*variables)))
+    buckets = F.array(*[F.struct(F.lit(a).alias("first_day"), F.col(f"`{a}`").alias("held")) for a in starts])
+    rows = held.select(*C.RUN_KEY, F.inline(buckets))
+    counts = {v: F.coalesce(F.bit_count(F.col("held")[v]), F.lit(0)) for v in variables}
+    thin = reduce(Column.__add__, [n.between(1, 2).cast("int") for n in counts.values()])
+    return rows.select(*C.RUN_KEY, "first_day", *[n.cast("long").alias(f"days_{v}") for v, n in counts.items()], thin.alias("thin_averages"))
 
 
 def split_by_year(features: DataFrame, periods: C.StudyPeriods = C.StudyPeriods()) -> DataFrame:

@@ -8,6 +8,10 @@ small membership table; rows are never copied into each cohort.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,14 +73,14 @@ def stacked_inputs(df: DataFrame, key: str, inputs: list[str]) -> DataFrame:
     return df.select(F.col(key), F.expr(f"stack({len(inputs)}, {pairs}) AS (feature, value)"))
 
 
-def site_moments(train: DataFrame, inputs: list[str]) -> DataFrame:
-    """Per site and input: non-NULL count, mean and sum of squared deviations.
+def site_moments(train: DataFrame, inputs: list[str], key: str = "Weather") -> DataFrame:
+    """Per site (or other ``key``, named ``source``) and input: non-NULL count, mean and sum of squared deviations.
 
     Inputs are stacked into (site, feature, value) rows and aggregated with
     three narrow aggregates; Spark combines them map-side, so the shuffle
     carries one row per site, feature and partition.
     """
-    long = stacked_inputs(train, "Weather", inputs).withColumnRenamed("Weather", "source")
+    long = stacked_inputs(train, key, inputs).withColumnRenamed(key, "source")
     v = F.col("value")
     return long.groupBy("source", "feature").agg(
         F.count(v).alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("m2")
@@ -97,16 +101,64 @@ def combine_moments(parts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def cohort_scaling_stats(members: DataFrame, split_features: DataFrame, inputs: list[str]) -> DataFrame:
-    """Per cohort with training rows and per input: n, mean and population deviation (0 replaced by 1)."""
+def pooled(a: tuple, b: tuple) -> tuple:
+    """Counts, means and sums of squared deviations of two parts together; arrays are merged by element."""
+    n = a[0] + b[0]
+    share = b[0] / np.maximum(n, 1)
+    apart = b[1] - a[1]
+    return n, np.where(a[0] > 0, a[1] + apart * share, b[1]), a[2] + b[2] + np.where(a[0] > 0, apart**2 * a[0] * share, 0.0)
+
+
+def pooled_without_each(parts: list[tuple]) -> tuple[tuple, list[tuple]]:
+    """All parts together, and for each part all the others.
+
+    What comes before and after a part is pooled, not subtracted from the total, so that a large part
+    doesn't leave its rounding errors behind.
+    """
+    none = tuple(np.zeros_like(v) for v in parts[0])
+    before = list(accumulate(parts, pooled, initial=none))
+    after = list(accumulate(reversed(parts), pooled, initial=none))[::-1]
+    return before[-1], [pooled(before[i], after[i + 1]) for i in range(len(parts))]
+
+
+def deviation(n: np.ndarray, mean: np.ndarray, m2: np.ndarray) -> np.ndarray:
+    """Population deviation; 1 where it is within rounding error of zero."""
+    std = np.sqrt(m2 / np.maximum(n, 1))
+    return np.where(std <= ZERO_SPREAD * np.maximum(1.0, np.abs(mean)), 1.0, std)
+
+
+def _global_moments(frame: pd.DataFrame) -> pd.DataFrame:
+    """Moments of one input for the global cohorts of every site, from one row per site."""
+    frame = frame.sort_values("source")
+    moments = frame[["n", "mean", "m2"]].fillna(0.0).to_numpy()
+    total, others = pooled_without_each([tuple(row) for row in moments])
+    rows = frame["rows"].sum()
+    known = [("known", site, *map(float, total)) for site in frame["source"] if rows]
+    unknown = [("unknown", site, *map(float, m)) for site, own, m in zip(frame["source"], frame["rows"], others, strict=True) if rows > own]
+    out = pd.DataFrame(known + unknown, columns=["location_type", "location", "n", "mean", "m2"])
+    return out.assign(feature=frame["feature"].iloc[0], mean=out["mean"].where(out["n"] > 0), m2=out["m2"].where(out["n"] > 0))
+
+
+def cohort_scaling_stats(sites: DataFrame, listed: DataFrame, split_features: DataFrame, inputs: list[str]) -> DataFrame:
+    """Per cohort with training rows and per input: n, mean and population deviation (0 replaced by 1).
+
+    ``listed`` holds the sources of local and regional cohorts. Global cohorts pool one row per site and
+    input, so no list of all pairs of sites is made.
+    """
     train = split_features.where(F.col("split") == "train")
     per_site = site_moments(train, inputs)
-    has_rows = site_train_counts(split_features).where(F.col("_rows") > 0).select("source")
-    cohorts = members.join(has_rows, "source", "left_semi").select(*C.COHORT_KEY).distinct()
-    parts = members.join(per_site, "source")
-    stats = combine_moments(parts, C.COHORT_KEY + ["feature"])
-    grid = cohorts.crossJoin(train.sparkSession.createDataFrame([(c,) for c in inputs], "feature string"))
-    out = grid.join(stats, C.COHORT_KEY + ["feature"], "left")
+    features = F.explode(F.array(*map(F.lit, inputs))).alias("feature")
+    rows = site_train_counts(split_features).where(F.col("_rows") > 0).select("source", F.col("_rows").alias("rows"))
+
+    cohorts = listed.join(rows, "source", "left_semi").select(*C.COHORT_KEY).distinct().select("*", features)
+    stats = combine_moments(listed.join(per_site, "source"), C.COHORT_KEY + ["feature"])
+    few = cohorts.join(stats, C.COHORT_KEY + ["feature"], "left")
+
+    each = sites.select(F.col("location").alias("source")).distinct().join(rows, "source", "left").na.fill(0, ["rows"]).select("*", features)
+    every = each.join(per_site, ["source", "feature"], "left").groupBy("feature").applyInPandas(
+        _global_moments, "location_type string, location string, n double, mean double, m2 double, feature string"
+    )
+    out = few.unionByName(every.select(F.lit("global").alias("model_type"), "*"))
     std = F.sqrt(F.col("m2") / F.col("n"))
     # A deviation within rounding error of zero counts as zero, so constant inputs scale by 1.
     flat = std <= ZERO_SPREAD * F.greatest(F.lit(1.0), F.abs(F.col("mean")))

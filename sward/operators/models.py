@@ -1,355 +1,339 @@
-"""Random-forest models per training cohort, with Spark ML.
+"""Random-forest models of training cohorts.
 
 A cohort (location type, scope, target site) trains on the rows of its source
-sites. Cohorts with the same source sites share one training set, so every
-distinct set is scaled, cross-validated and fitted once and its results are
-reported under each of its cohorts.
-
-Each model is a ``PipelineModel`` of three stages: a ``SQLTransformer`` that
-standardises the inputs with the set's training mean and population
-deviation, a ``VectorAssembler`` and the forest. Saved models therefore
-reproduce their predictions on raw feature rows.
-
-Forest fits are independent Spark jobs; they are submitted from a small
-thread pool, as Spark's own ``CrossValidator`` does, so many small fits share
-the cluster instead of running one after another.
+sites. Cohorts with the same sources share one training set, which is scaled,
+cross-validated and fitted once.
+
+The usable training rows of all sites are stored once. A training set is a
+filter on that table, and its folds come from numbers stored with each row, so
+no set is copied. Global sets are all sites, or all but the target; they are
+never listed site by site.
+
+Fits are independent Spark jobs, submitted from a small thread pool as Spark's
+own ``CrossValidator`` does. Fitted forests are rows of a table
+(``sward.operators.forests``), and one job scores the rows of all of them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sward import config as C
-from sward.functions.metrics import metric_aggregates
-from sward.operators.cohorts import ZERO_SPREAD, site_moments
+from sward.functions.metrics import metric_aggregates, r2_from
+from sward.operators.cohorts import deviation, pooled, pooled_without_each, site_moments
 from sward.operators.features import usable
+from sward.operators.forests import FOREST_COLUMNS, fit_forest, mean_of, prediction, tree_values
+from sward.operators.ranking import shuffled_places
+from sward.sources.workdir import stored
 
-# Largest training set whose folds are assigned by exact rank (a single ordered pass);
-# larger sets use hash folds, which need no ordering and are balanced in expectation.
-RANK_FOLD_LIMIT = 100_000
-# Rows per partition of a training set handed to the forest learner.
+# Rows per partition of the stored training rows.
 ROWS_PER_PARTITION = 200_000
-# Forest fits submitted at once. Each fit is a chain of small jobs, so a few concurrent fits keep
-# the executors busy; more would only add memory pressure.
-FIT_THREADS = 6
-# Fewest rows a fit bags with. Spark draws Poisson(1) row weights per tree, so a tree of an
-# n-row fit sees no rows with probability e^-n and then predicts 0; below this size every tree
-# trains on all rows instead (e^-30 is about 1e-13).
-MIN_BAGGED_ROWS = 30
-# Memory for split statistics per forest task. Trees of depth 3 over 65 inputs need far less;
-# a small bound lets many fits share an executor without exhausting its heap.
-FOREST_TASK_MEMORY_MB = 32
+# Forest fits submitted at once. Each is a chain of small jobs, so a few keep the executors busy.
+FIT_THREADS = 8
+
+COHORT_COLUMNS = "set_key string, model_type string, location_type string, location string"
 
 
 @dataclass
 class TrainingSet:
-    """One distinct set of source sites and the cohorts that train on it."""
+    """The sites that some cohorts train on: ``sources``, or all sites but ``left_out`` if there are none."""
 
     key: str
-    sources: list[str]
     cohorts: list[tuple[str, str, str]]
+    sources: list[str] | None = None
+    left_out: str | None = None
     n: int = 0
-    scaling: dict[str, tuple[float, float]] = field(default_factory=dict)
+    means: list[float] = field(default_factory=list)
+    deviations: list[float] = field(default_factory=list)
 
 
-def set_key(sources: list[str]) -> str:
-    return " ".join(sorted(set(sources)))
+def model_rows(features: DataFrame, inputs: list[str], keys: list[str] = C.RUN_KEY, label: str | None = C.LABEL) -> DataFrame:
+    """Feature rows with their inputs as the array ``x``; with a label, only the rows that a model can use."""
+    x = F.array(*[F.col(c).cast("double") for c in inputs]).alias("x")
+    return usable(features, inputs, label).select(*keys, label, x) if label else features.select(*keys, x)
 
 
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def run_parallel(work: Callable, items: list, threads: int = FIT_THREADS) -> list:
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return list(pool.map(work, items))
 
 
-def scaled_name(col: str) -> str:
-    return f"z_{col}"
+def site_scaling(moments: DataFrame, inputs: list[str]) -> dict[str, tuple]:
+    """Per site, arrays of the inputs' counts, means and sums of squared deviations."""
+    place = {c: i for i, c in enumerate(inputs)}
+    out: dict[str, tuple] = {}
+    for r in moments.toLocalIterator():
+        if r["n"]:
+            arrays = out.setdefault(r["source"], tuple(np.zeros(len(inputs)) for _ in range(3)))
+            for array, value in zip(arrays, (r["n"], r["mean"], r["m2"]), strict=True):
+                array[place[r["feature"]]] = value
+    return out
 
 
 class CohortModels:
-    """Training sets, scaling, folds, fits and scores for every cohort of a study."""
+    """Training sets, folds, fits and scores for every cohort of a study.
 
-    def __init__(self, train: DataFrame, test: DataFrame, members: DataFrame, grid: C.ForestGrid = C.ForestGrid(),
-                 inputs: list[str] | None = None, label: str = C.LABEL, parallelism: int | None = None):
+    ``listed`` holds the source sites of local and regional cohorts, ``sites`` the targets.
+    """
+
+    def __init__(self, train: DataFrame, test: DataFrame, sites: DataFrame, listed: DataFrame, grid: C.ForestGrid = C.ForestGrid(),
+                 inputs: list[str] | None = None):
         self.spark = train.sparkSession
         self.inputs = inputs or C.model_inputs()
-        self.label = label
         self.grid = grid
-        self.train = train
-        self.test = test
-        self.parallelism = parallelism or FIT_THREADS
-        self.sets = self._training_sets(members)
-        self._data: dict[str, DataFrame] = {}
-        self._lock = threading.Lock()
-
-    # Training sets ---------------------------------------------------------------------------
-
-    def _training_sets(self, members: DataFrame) -> dict[str, TrainingSet]:
-        """Group cohorts by their source sites; attach usable-row counts and scaling statistics."""
-        rows = members.groupBy(*C.COHORT_KEY).agg(F.array_sort(F.collect_set("source")).alias("s")).collect()
+        self.test = model_rows(test, self.inputs)
+        rows = model_rows(train, self.inputs)
+        self.counts = {r["Weather"]: r["count"] for r in rows.groupBy("Weather").count().toLocalIterator()}
+        self.sites = sorted({r["location"] for r in sites.toLocalIterator()})
+        # Rows of listed sites before each site, which number the rows of all sites without a gap.
+        self.starts: dict[str, int] = {}
+        total = 0
+        for site in self.sites:
+            self.starts[site] = total
+            total += self.counts.get(site, 0)
+        self.table = self._stored_rows(rows).cache()
+        self.sets = self._training_sets(listed, site_scaling(site_moments(train, self.inputs), self.inputs), total)
+
+    def _stored_rows(self, rows: DataFrame) -> DataFrame:
+        starts = self.spark.createDataFrame(list(self.starts.items()), "Weather string, start long")
+        placed = shuffled_places(rows, ["Weather"], C.RUN_KEY, self.grid.seed).join(starts, "Weather", "left")
+        parts = math.ceil((sum(self.counts.values()) + 1) / ROWS_PER_PARTITION)
+        return stored(placed.repartitionByRange(parts, "Weather", "place").sortWithinPartitions("Weather", "place"), "training-rows")
+
+    def _training_sets(self, listed: DataFrame, moments: dict[str, tuple], total: int) -> dict[str, TrainingSet]:
+        none = tuple(np.zeros(len(self.inputs)) for _ in range(3))
+        sources: dict[tuple, set[str]] = {}
+        for r in listed.toLocalIterator():
+            sources.setdefault(tuple(r[c] for c in C.COHORT_KEY), set()).add(r["source"])
         sets: dict[str, TrainingSet] = {}
-        for r in rows:
-            k = set_key(r["s"])
-            ts = sets.setdefault(k, TrainingSet(k, sorted(set(r["s"])), []))
-            ts.cohorts.append((r["model_type"], r["location_type"], r["location"]))
-        # One pass per site: all-row moments (for scaling) and usable-row counts, then combined per set.
-        moments = site_moments(self.train, self.inputs).collect()
-        by_site: dict[str, dict[str, tuple[int, float, float]]] = {}
-        for m in moments:
-            by_site.setdefault(m["source"], {})[m["feature"]] = (m["n"], m["mean"], m["m2"])
-        counts = dict(
-            usable(self.train, self.inputs, self.label).groupBy("Weather").count().select("Weather", "count").collect()
-        )
-        for ts in sets.values():
-            ts.n = int(sum(counts.get(s, 0) for s in ts.sources))
-            ts.scaling = _combine_scaling(by_site, ts.sources, self.inputs)
+
+        def scaled(s: TrainingSet, parts: tuple) -> None:
+            s.means, s.deviations = parts[1].tolist(), deviation(*parts).tolist()
+            sets[s.key] = s
+
+        for cohort, found in sources.items():
+            key = " ".join(sorted(found))
+            if key in sets:
+                sets[key].cohorts.append(cohort)
+                continue
+            s = TrainingSet(key, [cohort], sources=sorted(found), n=sum(self.counts.get(x, 0) for x in found))
+            parts = none
+            for x in s.sources:
+                parts = pooled(parts, moments.get(x, none))
+            scaled(s, parts)
+        if self.sites:
+            every, others = pooled_without_each([moments.get(x, none) for x in self.sites])
+            scaled(TrainingSet("*", [("global", "known", x) for x in self.sites], n=total), every)
+            for x, parts in zip(self.sites, others, strict=True):
+                scaled(TrainingSet(f"* -{x}", [("global", "unknown", x)], left_out=x, n=total - self.counts.get(x, 0)), parts)
         return sets
 
     def fit_sets(self, min_rows: int) -> list[TrainingSet]:
-        return [s for s in self.sets.values() if s.n >= min_rows and len(s.scaling) == len(self.inputs)]
+        return [s for s in self.sets.values() if s.n >= min_rows]
 
-    def scaler(self, ts: TrainingSet) -> SQLTransformer:
-        exprs = ", ".join(
-            f"(CAST({_quote(c)} AS DOUBLE) - CAST('{m!r}' AS DOUBLE)) / CAST('{s!r}' AS DOUBLE) AS {_quote(scaled_name(c))}"
-            for c, (m, s) in ((c, ts.scaling[c]) for c in self.inputs)
+    def release(self) -> None:
+        self.table.unpersist()
+
+    # Rows and folds --------------------------------------------------------------------------------
+
+    def members(self, keys: list[str]) -> DataFrame:
+        """Which sites each set trains on (``set_key``, ``Weather``), and what ``shift`` turns a row's place
+        within its site into its place within the set."""
+        chosen = [self.sets[k] for k in keys]
+        few = []
+        for s in chosen:
+            start = 0
+            for x in s.sources or []:
+                few.append((s.key, x, start))
+                start += self.counts.get(x, 0)
+        few = self.spark.createDataFrame(few, "set_key string, Weather string, shift long")
+        wide = self.spark.createDataFrame(
+            [(s.key, s.left_out, self.counts.get(s.left_out, 0)) for s in chosen if s.sources is None], "set_key string, left_out string, less long"
         )
-        return SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__")
-
-    def rows_of(self, df: DataFrame, sources: list[str]) -> DataFrame:
-        return usable(df, self.inputs, self.label).where(F.col("Weather").isin(sources))
-
-    def data(self, ts: TrainingSet) -> DataFrame:
-        """The set's usable training rows with a repeatable ``fold`` (1..k), fixed order and partitioning."""
-        with self._lock:
-            if ts.key not in self._data:
-                self._data[ts.key] = self._placed(ts)
-            return self._data[ts.key]
-
-    def materialise(self, sets: list[TrainingSet]) -> None:
-        """Cache every set's training rows once, in parallel, before fits read them."""
-        self.run_parallel([(lambda t: self.data(t).count(), ts) for ts in sets])
-
-    def _placed(self, ts: TrainingSet) -> DataFrame:
-        rows = self.rows_of(self.train, ts.sources)
-        h = F.xxhash64(*[F.col(c) for c in C.RUN_KEY], F.lit(self.grid.seed))
-        k = self.grid.folds
-        if ts.n <= RANK_FOLD_LIMIT:
-            # Bounded set: balanced folds from the rank in hash order (one ordered pass over at most RANK_FOLD_LIMIT rows).
-            order = Window.orderBy(h, *[F.col(c) for c in C.RUN_KEY])
-            fold = (F.row_number().over(order) - 1) % k + 1
+        starts = self.spark.createDataFrame(list(self.starts.items()), "Weather string, start long")
+        pairs = wide.crossJoin(starts).where(~F.col("Weather").eqNullSafe(F.col("left_out")))
+        shift = F.col("start") - F.when(F.col("Weather") > F.col("left_out"), F.col("less")).otherwise(0)
+        return few.unionByName(pairs.select("set_key", "Weather", shift.alias("shift")))
+
+    def fold(self, place: Column) -> Column:
+        return F.pmod(place, F.lit(self.grid.folds)) + 1
+
+    def rows_of(self, s: TrainingSet, without_fold: int | None = None) -> DataFrame:
+        """A set's training rows, read by a filter on the site, with their ``fold`` (1 to k)."""
+        site, shift = F.col("Weather"), F.lit(0)
+        if s.sources is None:
+            rows = self.table.where(F.col("start").isNotNull())
+            shift = F.col("start")
+            if s.left_out is not None:
+                rows = rows.where(site != s.left_out)
+                shift = shift - F.when(site > s.left_out, self.counts.get(s.left_out, 0)).otherwise(0)
         else:
-            fold = F.pmod(h, F.lit(k)) + 1
-        parts = max(1, math.ceil(ts.n / ROWS_PER_PARTITION))
-        with_fold = rows.withColumn("fold", fold.cast("int"))
-        # A fixed partitioning and order make seeded forests repeatable.
-        placed = with_fold.coalesce(1) if parts == 1 else with_fold.repartitionByRange(parts, *C.RUN_KEY)
-        return placed.sortWithinPartitions(*C.RUN_KEY).cache()
+            rows, start = self.table.where(site.isin(s.sources)), 0
+            for x in s.sources:
+                shift, start = F.when(site == x, start).otherwise(shift), start + self.counts.get(x, 0)
+        rows = rows.withColumn("fold", self.fold(F.col("place") + shift))
+        return rows if without_fold is None else rows.where(F.col("fold") != without_fold)
 
-    def release(self) -> None:
-        for df in self._data.values():
-            df.unpersist()
-        self._data.clear()
-
-    # Fits ----------------------------------------------------------------------------------------
-
-    def estimator(self, ts: TrainingSet, n_trees: int, max_depth: int, fit_rows: int | None = None) -> Pipeline:
-        rows = ts.n if fit_rows is None else fit_rows
-        forest = RandomForestRegressor(
-            featuresCol="features", labelCol=self.label, predictionCol="prediction", numTrees=n_trees,
-            maxDepth=max_depth, featureSubsetStrategy="all", seed=self.grid.seed, maxMemoryInMB=FOREST_TASK_MEMORY_MB,
-            bootstrap=rows >= MIN_BAGGED_ROWS,
-        )
-        assembler = VectorAssembler(inputCols=[scaled_name(c) for c in self.inputs], outputCol="features")
-        return Pipeline(stages=[self.scaler(ts), assembler, forest])
-
-    def fit(self, ts: TrainingSet, n_trees: int, max_depth: int, exclude_fold: int | None = None) -> PipelineModel:
-        df = self.data(ts)
-        rows = ts.n
-        if exclude_fold is not None:
-            df = df.where(F.col("fold") != exclude_fold)
-            rows = ts.n - math.ceil(ts.n / self.grid.folds)
-        return self.estimator(ts, n_trees, max_depth, rows).fit(df)
-
-    def run_parallel(self, tasks):
-        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
-            return list(pool.map(lambda t: t[0](*t[1:]), tasks))
-
-    # Cross-validation ----------------------------------------------------------------------------
-
-    def _scores(self, df: DataFrame) -> tuple[int, float | None, float | None, float | None]:
-        """(n, sum |e|, sum e^2, SST) of predictions against the label: one small aggregation job."""
-        e = F.col("prediction") - F.col(self.label)
-        n = F.count(F.lit(1))
-        r = df.agg(n.alias("n"), F.sum(F.abs(e)).alias("sae"), F.sum(e * e).alias("sse"),
-                   (F.var_pop(self.label) * n).alias("sst")).first()
-        return int(r["n"]), r["sae"], r["sse"], r["sst"]
+    # Fits ------------------------------------------------------------------------------------------
 
-    def fold_scores(self, ts: TrainingSet, n_trees: list[int], max_depth: int, fold: int) -> list[tuple]:
-        """Fit the largest forest on the other folds and score the held-out fold by its first trees.
+    def fit(self, settings: dict[str, tuple[int, int]]) -> DataFrame:
+        """One forest per training set, with its (trees, depth), stored as a table keyed by ``set_key``."""
 
-        A forest's prediction is the mean of its trees, so one fit serves every number of trees.
-        """
-        model = self.fit(ts, max(n_trees), max_depth, exclude_fold=fold)
-        held = PipelineModel(model.stages[:-1]).transform(self.data(ts).where(F.col("fold") == fold))
-        for i, tree in enumerate(model.stages[-1].trees):
-            held = tree.setFeaturesCol("features").setPredictionCol(f"_tree{i}").transform(held)
-        label = F.col(self.label)
-        error = {n: sum((F.col(f"_tree{i}") for i in range(n)), F.lit(0.0)) / n - label for n in n_trees}
-        sums = held.agg(F.count(F.lit(1)).alias("n"), (F.var_pop(label) * F.count(F.lit(1))).alias("sst"),
-                        *(F.sum(e * e).alias(f"sse{n}") for n, e in error.items())).first()
-        return [(ts.key, n, max_depth, fold, int(sums["n"]), _r2(int(sums["n"]), sums[f"sse{n}"], sums["sst"])) for n in n_trees]
-
-    def cross_validate(self, trials: list[tuple[TrainingSet, int, int]]) -> DataFrame:
-        """Per set, setting and fold: held-out rows and R2; ``score`` is the mean |fold R2| (``signed`` the mean R2).
-
-        Each fold fit is scored by its own aggregation job, so only a few
-        numbers per fold return to the driver.
+        def one(key: str) -> tuple:
+            s, (n_trees, depth) = self.sets[key], settings[key]
+            return key, n_trees, *fit_forest(self.rows_of(s), C.LABEL, s.n, s.means, s.deviations, n_trees, depth, self.grid.seed)
+
+        return stored(self.spark.createDataFrame(run_parallel(one, list(settings)), f"set_key string, n_trees int, {FOREST_COLUMNS}"), "forests")
+
+    def held_out(self, trials: list[tuple[TrainingSet, int]], n_trees: int) -> DataFrame:
+        """What forests fitted on the other folds predict for every training row of (set, depth) pairs.
+
+        ``values`` holds each tree's prediction: a forest's prediction is the mean of its trees, so one
+        fit serves every smaller number of trees.
         """
-        self.materialise(list({ts.key: ts for ts, _, _ in trials}.values()))
-        sets = {ts.key: ts for ts, _, _ in trials}
-        sizes: dict[tuple[str, int], list[int]] = {}
-        for ts, n_trees, max_depth in trials:
-            sizes.setdefault((ts.key, max_depth), []).append(n_trees)
-        tasks = [(self.fold_scores, sets[key], n, d, f) for (key, d), n in sizes.items() for f in range(1, self.grid.folds + 1)]
-        rows = [row for scores in self.run_parallel(tasks) for row in scores]
-        by_setting: dict[tuple, list] = {}
-        for r in rows:
-            by_setting.setdefault(r[:3], []).append(r[5])
-        out = []
-        for r in rows:
-            vals = [v for v in by_setting[r[:3]] if v is not None]
-            score = sum(abs(v) for v in vals) / len(vals) if vals else None
-            signed = sum(vals) / len(vals) if vals else None
-            out.append((*r, score, signed))
-        return self.spark.createDataFrame(out, CV_SCHEMA)
-
-    # Tuning ----------------------------------------------------------------------------------------
-
-    def budget_trials(self, ts: TrainingSet, budget: int) -> list[tuple[int, int]]:
+
+        def one(trial: tuple[TrainingSet, int, int]) -> tuple:
+            s, depth, fold = trial
+            n = s.n - math.ceil(s.n / self.grid.folds)
+            return s.key, fold, *fit_forest(self.rows_of(s, fold), C.LABEL, n, s.means, s.deviations, n_trees, depth, self.grid.seed)
+
+        fits = run_parallel(one, [(s, depth, fold) for s, depth in trials for fold in range(1, self.grid.folds + 1)])
+        forests = stored(self.spark.createDataFrame(fits, f"set_key string, fold int, {FOREST_COLUMNS}"), "fold-forests")
+        members = self.members(list({s.key: s for s, _ in trials}))
+        rows = self.table.join(members, "Weather").withColumn("fold", self.fold(F.col("place") + F.col("shift")).cast("int"))
+        scored = rows.join(forests, ["set_key", "fold"]).withColumn("values", tree_values())
+        return scored.select("set_key", "max_depth", "fold", *C.RUN_KEY, C.LABEL, "values")
+
+    # Cross-validation and tuning -------------------------------------------------------------------
+
+    def cross_validate(self, trials: list[tuple[TrainingSet, int]]) -> DataFrame:
+        """Per (set, depth), number of trees and fold: held-out rows and R2; ``score`` is the mean |fold R2|
+        over the folds and ``signed_score`` the mean R2."""
+        sizes, label = self.grid.n_trees, F.col(C.LABEL)
+        held = self.held_out(trials, max(sizes))
+        n = F.count(F.lit(1))
+        errors = {t: mean_of(F.slice("values", 1, t)) - label for t in sizes}
+        sums = held.groupBy("set_key", "max_depth", "fold").agg(
+            n.alias("n_valid"), (F.var_pop(label) * n).alias("sst"), *[F.sum(e * e).alias(f"sse{t}") for t, e in errors.items()]
+        )
+        each = F.inline(F.array(*[F.struct(F.lit(t).alias("n_trees"), F.col(f"sse{t}").alias("sse")) for t in sizes]))
+        r2 = r2_from(F.col("n_valid"), F.col("sse"), F.col("sst")).alias("fold_R2")
+        folds = sums.select("set_key", "max_depth", "fold", "n_valid", "sst", each).select("set_key", "n_trees", "max_depth", "fold", "n_valid", r2)
+        setting = Window.partitionBy("set_key", "n_trees", "max_depth")
+        return stored(folds.withColumns({
+            "score": F.avg(F.abs("fold_R2")).over(setting), "signed_score": F.avg("fold_R2").over(setting),
+        }), "fold-scores")
+
+    def budget_trials(self, s: TrainingSet, budget: int) -> list[tuple[int, int]]:
         """``budget`` distinct grid settings, chosen repeatably from the seed and the set."""
-        def rank(s):
-            return hashlib.sha256(f"{self.grid.seed}|{ts.key}|{s[0]}|{s[1]}".encode()).hexdigest()
+        def rank(setting):
+            return hashlib.sha256(f"{self.grid.seed}|{s.key}|{setting[0]}|{setting[1]}".encode()).hexdigest()
 
         return sorted(self.grid.settings(), key=rank)[:budget]
 
-    def tune_budgeted(self, min_rows: int = 3) -> tuple[DataFrame, dict[str, tuple[int, int, float, float]]]:
+    def tune_budgeted(self, min_rows: int = 3) -> tuple[DataFrame, DataFrame]:
         """Score ``budget`` settings per set by cross-validation and keep the best.
 
-        Returns every trial's fold scores and, per set key, the chosen
-        (n_trees, max_depth, best score, signed score).
+        Returns every trial's fold scores, and per set the chosen setting (see ``best_settings``).
         """
-        sets = self.fit_sets(min_rows)
-        trials = [(ts, t, d) for ts in sets for t, d in self.budget_trials(ts, self.grid.budget)]
-        scores = self.cross_validate(trials)
+        tried = [(s, t, d) for s in self.fit_sets(min_rows) for t, d in self.budget_trials(s, self.grid.budget)]
+        scores = self.cross_validate(list({(s.key, d): (s, d) for s, _, d in tried}.values()))
+        trials = self.spark.createDataFrame([(s.key, t, d) for s, t, d in tried], "set_key string, n_trees int, max_depth int")
+        scores = scores.join(trials, ["set_key", "n_trees", "max_depth"])
         return scores, self.best_settings(scores)
 
-    def best_settings(self, scores: DataFrame) -> dict[str, tuple[int, int, float, float]]:
-        col = "score" if self.grid.absolute_score else "signed_score"
-        per = scores.groupBy("set_key", "n_trees", "max_depth").agg(
-            F.first("score").alias("score"), F.first("signed_score").alias("signed_score")
-        )
-        best: dict[str, tuple[int, int, float, float]] = {}
-        for r in per.collect():
-            cand = (r["set_key"], r["n_trees"], r["max_depth"], r["score"], r["signed_score"])
-            cur = best.get(r["set_key"])
-            if cur is None or _better(cand, cur, col):
-                best[r["set_key"]] = cand[1:]
-        return {k: (v[0], v[1], v[2], v[3]) for k, v in best.items()}
-
-    # Fitting and scoring ---------------------------------------------------------------------------
-
-    def fit_final(self, settings: dict[str, tuple[int, int]]) -> dict[str, PipelineModel]:
-        keys = list(settings)
-        self.materialise([self.sets[k] for k in keys])
-        models = self.run_parallel([(self.fit, self.sets[k], settings[k][0], settings[k][1]) for k in keys])
-        return dict(zip(keys, models))
-
-    def cohort_frame(self, keys: list[str]) -> DataFrame:
-        rows = [(k, *c) for k in keys for c in self.sets[k].cohorts]
-        return self.spark.createDataFrame(rows, "set_key string, model_type string, location_type string, location string")
-
-    def set_metrics(self, ts: TrainingSet, model: PipelineModel) -> tuple:
-        n, sae, sse, sst = self._scores(model.transform(self.data(ts)))
-        return ts.key, n, sae / n, sse / n, math.sqrt(sse / n), _r2(n, sse, sst)
-
-    def training_metrics(self, models: dict[str, PipelineModel]) -> DataFrame:
-        """n, MAE, MSE, RMSE and R2 of each set's model on its own usable training rows."""
-        rows = self.run_parallel([(self.set_metrics, self.sets[k], m) for k, m in models.items()])
-        return self.spark.createDataFrame(rows, "set_key string, n long, MAE double, MSE double, RMSE double, R2 double")
-
-    def _write_test_predictions(self, key: str, model: PipelineModel, path: str) -> None:
-        test = usable(self.test, self.inputs, self.label)
-        targets = sorted({c[2] for c in self.sets[key].cohorts})
-        rows = test.where(F.col("Weather").isin(targets))
-        model.transform(rows).select(F.lit(key).alias("set_key"), *C.RUN_KEY, self.label, "prediction").write.parquet(path)
-
-    def predict_tests(self, models: dict[str, PipelineModel], folder: str) -> DataFrame:
-        """Predictions on each cohort's usable test rows (the test rows of its target site).
-
-        Each set's predictions are written by its own job under ``folder`` and
-        read back as one table keyed by cohort.
+    def tune_bayesian(self, budget: int, min_rows: int = 3) -> tuple[DataFrame, DataFrame]:
+        """Try ``budget`` settings per set, each after the first two where earlier scores promise most.
+
+        All settings of a depth share their fits, so the scores of the whole grid exist before the search
+        starts; it still reads only those of the settings it tries.
         """
-        keys = sorted(models)
-        paths = [f"{folder}/set_{i:05d}" for i in range(len(keys))]
-        self.run_parallel([(self._write_test_predictions, k, models[k], p) for k, p in zip(keys, paths)])
-        if not keys:
-            preds = self.spark.createDataFrame([], PRED_SCHEMA)
-        else:
-            preds = self.spark.read.schema(PRED_SCHEMA).parquet(*paths)
-        cohorts = self.cohort_frame(keys)
-        return preds.join(cohorts, (preds["set_key"] == cohorts["set_key"]) & (preds["Weather"] == cohorts["location"])).drop(
-            cohorts["set_key"]
+        sets = self.fit_sets(min_rows)
+        scores = self.cross_validate([(s, d) for s in sets for d in self.grid.max_depth])
+        first = self.spark.createDataFrame(
+            [(s.key, t, d, i) for s in sets for i, (t, d) in enumerate(self.budget_trials(s, 2))], "set_key string, n_trees int, max_depth int, drawn int"
         )
+        setting = ["set_key", "n_trees", "max_depth"]
+        grid = scores.where("fold = 1").withColumn("y", F.col(self._score)).join(first, setting, "left").select(*setting, "y", "drawn")
+        tried = grid.groupBy("set_key").applyInPandas(
+            lambda frame: searched(frame, budget), "set_key string, n_trees int, max_depth int, trial int"
+        )
+        scores = stored(scores.join(tried, setting), "trials")
+        return scores, self.best_settings(scores)
 
+    @property
+    def _score(self) -> str:
+        return "score" if self.grid.absolute_score else "signed_score"
 
-CV_SCHEMA = ("set_key string, n_trees int, max_depth int, fold int, n_valid long, fold_R2 double, "
-             "score double, signed_score double")
-PRED_SCHEMA = ("set_key string, Weather string, Year int, SoilWater int, SoilFertility int, Irrigation int, "
-               "FertMonth int, FertDay int, FertRate int, target_var double, prediction double")
-
-
-def _r2(n: int, sse, sst):
-    """R2 = 1 - SSE/SST; 1 or 0 for a constant label (by whether SSE is 0); NULL below two rows."""
-    if n < 2 or sse is None or sst is None:
-        return None
-    if sst <= 0:
-        return 1.0 if sse == 0 else 0.0
-    return 1.0 - sse / sst
-
-
-def _better(cand, cur, col: str) -> bool:
-    """Higher score wins; ties (and missing scores) go to fewer trees, then smaller depth."""
-    i = 3 if col == "score" else 4
-    a, b = cand[i], cur[i - 1]
-    a = -math.inf if a is None else a
-    b = -math.inf if b is None else b
-    if a != b:
-        return a > b
-    return (cand[1], cand[2]) < (cur[0], cur[1])
-
-
-def _combine_scaling(by_site, sources, inputs) -> dict[str, tuple[float, float]]:
-    out = {}
-    for c in inputs:
-        parts = [by_site[s][c] for s in sources if s in by_site and by_site[s].get(c) and by_site[s][c][0]]
-        n = sum(p[0] for p in parts)
-        if n == 0:
-            continue
-        mean = sum(p[0] * p[1] for p in parts) / n
-        m2 = sum(p[2] + p[0] * (p[1] - mean) ** 2 for p in parts)
-        std = math.sqrt(m2 / n)
-        if std <= ZERO_SPREAD * max(1.0, abs(mean)):
-            std = 1.0
-        out[c] = (mean, std)
-    return out
+    def best_settings(self, scores: DataFrame) -> DataFrame:
+        """Per set, the setting with the highest score, its scores and the number of settings tried.
+
+        Ties go to fewer trees, then to the smaller depth; a missing score counts as the lowest.
+        """
+        order = [F.desc_nulls_last(self._score), "n_trees", "max_depth"]
+        per = Window.partitionBy("set_key")
+        ranked = scores.where("fold = 1").withColumns({
+            "rank": F.row_number().over(per.orderBy(*order)), "trials": F.count(F.lit(1)).over(per).cast("int"),
+        })
+        return stored(ranked.where("rank = 1").select(
+            "set_key", "n_trees", "max_depth", F.col("score").alias("best_score"), "signed_score", "trials"
+        ), "best-settings")
+
+    # Scores ----------------------------------------------------------------------------------------
+
+    def cohort_frame(self, keys: list[str] | None = None) -> DataFrame:
+        """The cohorts of each training set."""
+        rows = [(k, *c) for k in (self.sets if keys is None else keys) for c in self.sets[k].cohorts]
+        return self.spark.createDataFrame(rows, COHORT_COLUMNS)
+
+    def training_predictions(self, forests: DataFrame) -> DataFrame:
+        """Each set's forest on the set's own training rows, keyed by ``set_key``."""
+        keys = [r["set_key"] for r in forests.select("set_key").toLocalIterator()]
+        rows = self.table.join(self.members(keys), "Weather").join(forests, "set_key")
+        return rows.select("set_key", *C.RUN_KEY, C.LABEL, prediction().alias("prediction"))
+
+    def test_predictions(self, forests: DataFrame) -> DataFrame:
+        """Each cohort's forest on the test rows of its target site, keyed by cohort."""
+        cohorts = self.cohort_frame().withColumn("Weather", F.col("location"))
+        rows = self.test.join(cohorts, "Weather").join(forests, "set_key")
+        return rows.select("set_key", *C.COHORT_KEY, *C.RUN_KEY, C.LABEL, prediction().alias("prediction"))
+
+
+def searched(frame: pd.DataFrame, budget: int) -> pd.DataFrame:
+    """The settings that a search over one set's grid tries, in order.
+
+    ``frame`` has n_trees, max_depth, the score ``y`` of each setting, and the place in ``drawn`` of those
+    to start with. The next setting has the largest expected improvement under a Gaussian process
+    through the scores read so far.
+    """
+    frame = frame.sort_values(["n_trees", "max_depth"]).reset_index(drop=True)
+    at = frame[["n_trees", "max_depth"]].to_numpy(float)
+    at = (at - at.min(axis=0)) / np.maximum(at.max(axis=0) - at.min(axis=0), 1)
+    near = np.exp(-0.5 * ((at[:, None] - at[None]) ** 2).sum(axis=-1) / 0.5**2)
+    tried = frame["drawn"].dropna().sort_values().index.tolist()
+    while len(tried) < min(budget, len(frame)):
+        y = frame["y"].to_numpy(float)[tried]
+        y = np.where(np.isnan(y), np.nanmin(y) if not np.isnan(y).all() else 0.0, y)
+        y = (y - y.mean()) / (y.std() or 1.0)
+        left = [i for i in range(len(frame)) if i not in tried]
+        known, cross = near[np.ix_(tried, tried)] + 1e-6 * np.eye(len(tried)), near[np.ix_(left, tried)]
+        solved = np.linalg.solve(known, np.column_stack([y, cross.T]))
+        mean = cross @ solved[:, 0]
+        sd = np.sqrt(np.clip(1 - np.einsum("ij,ji->i", cross, solved[:, 1:]), 1e-12, None))
+        z = (mean - y.max()) / sd
+        below = 0.5 * (1 + np.vectorize(math.erf)(z / math.sqrt(2)))
+        gain = (mean - y.max()) * below + sd * np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
+        tried.append(left[int(np.argmax(gain))])
+    return frame.loc[tried, ["set_key", "n_trees", "max_depth"]].assign(trial=range(1, len(tried) + 1))
 
 
 def cohort_metrics(preds: DataFrame, keys: list[str]) -> DataFrame:

@@ -19,11 +19,11 @@ from sward.operators.quantiles import exact_quantiles, null_safe_join
 MODEL_KEY = ["location_type", "location", "model_type"]
 
 
-def calibration_line(long: DataFrame) -> DataFrame:
+def calibration_line(long: DataFrame, keys: list[str] = MODEL_KEY) -> DataFrame:
     """Least-squares line of prediction on label per model; NULL when the label has one value."""
     x, y = F.col(C.LABEL), F.col("prediction")
     varying = F.min(x) < F.max(x)
-    return scored(long).groupBy(*MODEL_KEY).agg(
+    return scored(long).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.when(varying, F.regr_slope(y, x)).alias("slope"),
         F.when(varying, F.regr_intercept(y, x)).alias("intercept"),
@@ -110,21 +110,21 @@ def _interpolated(sorted_values, p: float):
     return F.when(n > 0, a + (b - a) * (pos - lo))
 
 
-def _axis_values(long: DataFrame) -> DataFrame:
+def _axis_values(long: DataFrame, keys: list[str]) -> DataFrame:
     rows = scored(long)
     return rows.select(
-        *MODEL_KEY,
+        *keys,
         F.explode(
             F.array(
                 F.struct(F.lit("actual").alias("axis"), F.col(C.LABEL).alias("value")),
                 F.struct(F.lit("predicted").alias("axis"), F.col("prediction").alias("value")),
             )
         ).alias("_p"),
-    ).select(*MODEL_KEY, F.col("_p.axis").alias("axis"), F.col("_p.value").alias("value"))
+    ).select(*keys, F.col("_p.axis").alias("axis"), F.col("_p.value").alias("value"))
 
 
-def _axis_stats(values: DataFrame) -> DataFrame:
-    keys = MODEL_KEY + ["axis"]
+def _axis_stats(values: DataFrame, keys: list[str]) -> DataFrame:
+    keys = keys + ["axis"]
     q = exact_quantiles(values, keys, "value", {"q1": 0.25, "q3": 0.75})
     ext = values.groupBy(*keys).agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
     return null_safe_join(q, ext, keys).withColumn("iqr", F.col("q3") - F.col("q1")).withColumn(
@@ -132,15 +132,15 @@ def _axis_stats(values: DataFrame) -> DataFrame:
     )
 
 
-def marginal_histograms(long: DataFrame) -> DataFrame:
+def marginal_histograms(long: DataFrame, keys: list[str] = MODEL_KEY) -> DataFrame:
     """Histograms of actual and predicted values per model, empty bins included.
 
     Bin width is the smaller of the Sturges and Freedman-Diaconis widths; the
     bins span the data's range and the last bin is closed.
     """
-    keys = MODEL_KEY + ["axis"]
-    values = _axis_values(long)
-    s = _axis_stats(values)
+    values = _axis_values(long, keys)
+    s = _axis_stats(values, keys)
+    keys = keys + ["axis"]
     n = F.col("n").cast("double")
     sturges = F.col("r") / (F.log2(n) + 1)
     fd = 2 * F.col("iqr") * F.pow(n, F.lit(-1.0 / 3))
@@ -172,37 +172,37 @@ def marginal_histograms(long: DataFrame) -> DataFrame:
     )
 
 
-def prediction_hexbin(long: DataFrame, max_bins: int = 50) -> DataFrame:
+def prediction_hexbin(long: DataFrame, keys: list[str] = MODEL_KEY, max_bins: int = 50) -> DataFrame:
     """Counts of (actual, predicted) points per hexagonal cell of each model's density plot."""
-    values = _axis_values(long)
-    s = _axis_stats(values)
+    values = _axis_values(long, keys)
+    s = _axis_stats(values, keys)
     n = F.col("n").cast("double")
     count = F.when((F.col("iqr") == 0) | (F.col("r") == 0), F.lit(1.0)).otherwise(
         F.least(F.lit(float(max_bins)), F.ceil(F.col("r") / (2 * F.col("iqr") * F.pow(n, F.lit(-1.0 / 3)))))
     )
-    per_axis = s.select(*MODEL_KEY, "axis", "vmin", "r", count.alias("c"))
-    g = per_axis.groupBy(*MODEL_KEY).agg(
+    per_axis = s.select(*keys, "axis", "vmin", "r", count.alias("c"))
+    g = per_axis.groupBy(*keys).agg(
         F.max(F.when(F.col("axis") == "actual", F.col("vmin"))).alias("x0"),
         F.max(F.when(F.col("axis") == "actual", F.col("r"))).alias("rx"),
         F.max(F.when(F.col("axis") == "predicted", F.col("vmin"))).alias("y0"),
         F.max(F.when(F.col("axis") == "predicted", F.col("r"))).alias("ry"),
         F.floor(F.avg("c")).cast("int").alias("nx"),
     ).withColumn("ny", F.greatest(F.lit(1), F.floor(F.col("nx") / math.sqrt(3)).cast("int")))
-    pts = null_safe_join(scored(long).select(*MODEL_KEY, C.LABEL, "prediction"), g, MODEL_KEY)
+    pts = null_safe_join(scored(long).select(*keys, C.LABEL, "prediction"), g, keys)
     u = F.when(F.col("rx") == 0, F.lit(0.0)).otherwise(F.col("nx") * (F.col(C.LABEL) - F.col("x0")) / F.col("rx"))
     v = F.when(F.col("ry") == 0, F.lit(0.0)).otherwise(F.col("ny") * (F.col("prediction") - F.col("y0")) / F.col("ry"))
-    pts = pts.select(*MODEL_KEY, "nx", "ny", u.alias("u"), v.alias("v"))
+    pts = pts.select(*keys, "nx", "ny", u.alias("u"), v.alias("v"))
     au, av = F.bround(F.col("u"), 0), F.bround(F.col("v"), 0)
     bu, bv = F.floor(F.col("u")) + 0.5, F.floor(F.col("v")) + 0.5
     da = F.pow(F.col("u") - au, 2) + 3 * F.pow(F.col("v") - av, 2)
     db = F.pow(F.col("u") - bu, 2) + 3 * F.pow(F.col("v") - bv, 2)
     cells = pts.select(
-        *MODEL_KEY, "nx", "ny",
+        *keys, "nx", "ny",
         F.when(da < db, au).otherwise(bu).cast("double").alias("cu"),
         F.when(da < db, av).otherwise(bv).cast("double").alias("cv"),
     )
-    out = cells.groupBy(*MODEL_KEY, "cu", "cv", "nx", "ny").agg(F.count(F.lit(1)).alias("count"))
-    return out.select(*MODEL_KEY, "cu", "cv", "nx", "ny", "count")
+    out = cells.groupBy(*keys, "cu", "cv", "nx", "ny").agg(F.count(F.lit(1)).alias("count"))
+    return out.select(*keys, "cu", "cv", "nx", "ny", "count")
 
 
 # Reference SQL: least-squares calibration line per model.

@@ -54,42 +54,43 @@ def climate_match(site_matches: DataFrame, sites: DataFrame) -> DataFrame:
     return curated.unionByName(glob)
 
 
-def cohort_members(sites: DataFrame, site_matches: DataFrame, nearest: DataFrame | None = None,
+def listed_members(sites: DataFrame, site_matches: DataFrame, nearest: DataFrame | None = None,
                    regional_neighbours: int = 3) -> DataFrame:
-    """Source sites of every cohort.
+    """Source sites of the local and regional cohorts, which are a few for each target.
 
-    Known targets: local is the target, regional the curated regional sources,
-    global every site. Unknown targets: local is the nearest other site,
-    regional the ``regional_neighbours`` nearest, global every other site.
+    Known targets: local is the target, regional the curated regional sources.
+    Unknown targets: local is the nearest other site, regional the
+    ``regional_neighbours`` nearest.
     """
     if nearest is None:
         nearest = nearest_sites(sites, regional_neighbours)
-    ids = sites.select("location")
-    targets = ids
-    known_local = targets.select(F.lit("local").alias("model_type"), F.lit("known").alias("location_type"), "location",
-                                 F.col("location").alias("source"))
-    known_regional = (
-        site_matches.where((F.col("location_type") == "known") & (F.col("model_type") == "regional"))
-        .join(targets, "location", "left_semi")
-        .select(F.lit("regional").alias("model_type"), F.lit("known").alias("location_type"), "location", "source")
-        .distinct()
-    )
-    pairs = targets.crossJoin(ids.select(F.col("location").alias("source")))
-    known_global = pairs.select(F.lit("global").alias("model_type"), F.lit("known").alias("location_type"), "location", "source")
-    unknown_local = nearest.where(F.col("rank") <= 1).select(
-        F.lit("local").alias("model_type"), F.lit("unknown").alias("location_type"), "location", "source"
-    )
-    unknown_regional = nearest.where(F.col("rank") <= regional_neighbours).select(
-        F.lit("regional").alias("model_type"), F.lit("unknown").alias("location_type"), "location", "source"
-    )
-    unknown_global = pairs.where(F.col("location") != F.col("source")).select(
-        F.lit("global").alias("model_type"), F.lit("unknown").alias("location_type"), "location", "source"
+    targets = sites.select("location")
+
+    def cohort(rows: DataFrame, scope: str, kind: str, source: str) -> DataFrame:
+        return rows.select(F.lit(scope).alias("model_type"), F.lit(kind).alias("location_type"), "location", F.col(source).alias("source"))
+
+    curated = site_matches.where((F.col("location_type") == "known") & (F.col("model_type") == "regional"))
+    return (
+        cohort(targets, "local", "known", "location")
+        .unionByName(cohort(curated.join(targets, "location", "left_semi"), "regional", "known", "source").distinct())
+        .unionByName(cohort(nearest.where(F.col("rank") <= 1), "local", "unknown", "source"))
+        .unionByName(cohort(nearest.where(F.col("rank") <= regional_neighbours), "regional", "unknown", "source"))
     )
-    parts = [known_local, known_regional, known_global, unknown_local, unknown_regional, unknown_global]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+
+def with_global_members(listed: DataFrame, sites: DataFrame) -> DataFrame:
+    """Listed sources, and those of global cohorts: all sites (known) or all others (unknown), a row for each pair."""
+    ids = sites.select("location")
+    pairs = ids.crossJoin(ids.select(F.col("location").alias("source")))
+    kinds = F.when(F.col("location") == F.col("source"), F.array(F.lit("known"))).otherwise(F.array(F.lit("known"), F.lit("unknown")))
+    everywhere = pairs.select(F.lit("global").alias("model_type"), F.explode(kinds).alias("location_type"), "location", "source")
+    return listed.unionByName(everywhere)
+
+
+def cohort_members(sites: DataFrame, site_matches: DataFrame, nearest: DataFrame | None = None,
+                   regional_neighbours: int = 3) -> DataFrame:
+    """Source sites of every cohort."""
+    return with_global_members(listed_members(sites, site_matches, nearest, regional_neighbours), sites)
 
 
 def site_climate_normals(weather: DataFrame) -> DataFrame:

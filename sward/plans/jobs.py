@@ -18,10 +18,12 @@ from sward.operators import cohorts as CO
 from sward.operators import feature_reports as FR
 from sward.operators import features as FE
 from sward.operators import labels as LB
+from sward.operators import nitrogen as N
 from sward.operators import panel as P
 from sward.operators import plots as PL
 from sward.operators import predictions as PR
 from sward.operators import sites as ST
+from sward.operators import weather_record as WR
 from sward.plans import pipelines as PL_
 from sward.sources.tables import StudyTables
 from sward.sources.workdir import fresh_dir, stored
@@ -47,6 +49,23 @@ def run_features_custom_window(spark: SparkSession, folder: str) -> DataFrame:
     return FE.run_features(t.simulations(), t.weather(), t.labels(), window)
 
 
+def feature_bucket_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feature row and weekly bucket, the days behind each average, to flag averages of one or two days."""
+    t = StudyTables(spark, folder)
+    return FE.bucket_coverage(t.simulations(), t.weather(), t.labels())
+
+
+def fertiliser_nitrogen_fate(spark: SparkSession, folder: str) -> DataFrame:
+    """What each kilogram of fertiliser nitrogen adds to harvest, losses and fixation, per fertilised run."""
+    return N.fertiliser_nitrogen_fate(StudyTables(spark, folder).simulations())
+
+
+def complete_weather_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily weather of every site without gaps, missing values borrowed from the nearest site."""
+    t = StudyTables(spark, folder)
+    return WR.complete_weather_record(t.weather(), t.sites())
+
+
 # Stored-prediction diagnostics --------------------------------------------------------------------
 
 
@@ -315,7 +334,9 @@ def cohort_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_scaling_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per cohort, training mean and population deviation of each of the 65 model inputs."""
-    return CO.cohort_scaling_stats(_members(spark, folder), _split(spark, folder), C.model_inputs())
+    t = StudyTables(spark, folder)
+    listed = ST.listed_members(t.sites(), t.site_matches())
+    return CO.cohort_scaling_stats(t.sites(), listed, _split(spark, folder), C.model_inputs())
 
 
 def feature_table_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,217 +7,123 @@ that share their source sites share one fitted model.
 
 from __future__ import annotations
 
-import math
 import os
 
-import numpy as np
-import pandas as pd
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sward import config as C
+from sward.operators.features import usable
 from sward.operators.models import CohortModels, cohort_metrics
 from sward.operators.predictions import long_predictions, scope_error_summary
 from sward.plans.pipelines import FeatureStore, export_cohort_sets, feature_pipeline, read_predictions, residual_pipeline
 from sward.sources.tables import StudyTables
-from sward.sources.workdir import fresh_dir
+from sward.sources.workdir import fresh_dir, write_and_reload
 
 RUN_PARAMS = C.RUN_PARAMETERS
 METRIC_COLUMNS = ["n", "MAE", "MSE", "RMSE", "R2"]
+# Settings of a forest that isn't tuned: trees and depth.
+USUAL_FOREST = (15, 3)
 
 
 def prepare(spark: SparkSession, folder: str, job: str, grid: C.ForestGrid = C.ForestGrid()) -> tuple[str, FeatureStore, CohortModels]:
     out = fresh_dir(spark, job)
     store = feature_pipeline(StudyTables(spark, folder), os.path.join(out, "features"))
-    return out, store, CohortModels(store.train, store.test, store.members, grid)
-
-
-def _by_cohort(cm: CohortModels, df: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach the cohort key to rows keyed by ``set_key`` (one row per cohort sharing the set)."""
-    cohorts = cm.cohort_frame(keys)
-    return df.join(cohorts, "set_key")
-
-
-def save_models(cm: CohortModels, models: dict[str, PipelineModel], settings: dict[str, tuple[int, int]], folder: str) -> DataFrame:
-    """Save one model per training set and write a manifest row per cohort pointing at it."""
-    keys = sorted(models)
-    paths = {k: os.path.join(folder, "models", f"set_{i:05d}") for i, k in enumerate(keys)}
-    cm.run_parallel([(lambda m, p: m.write().save(p), models[k], paths[k]) for k in keys])
-    rows = [
-        (c[0], c[1], c[2], k, settings[k][0], settings[k][1], paths[k])
-        for k in keys
-        for c in cm.sets[k].cohorts
-    ]
-    manifest = cm.spark.createDataFrame(
-        rows, "model_type string, location_type string, location string, set_key string, n_trees int, max_depth int, path string"
-    )
-    manifest.write.parquet(os.path.join(folder, "manifest"))
-    return cm.spark.read.parquet(os.path.join(folder, "manifest"))
+    return out, store, CohortModels(store.train, store.test, store.sites, store.listed, grid)
+
+
+def usual_forests(cm: CohortModels, min_rows: int = 2) -> DataFrame:
+    """A forest of the usual settings for every set with enough rows."""
+    return cm.fit({s.key: USUAL_FOREST for s in cm.fit_sets(min_rows)})
 
 
-def fit_forest(spark: SparkSession, folder: str, n_trees: int = 15, max_depth: int = 3) -> DataFrame:
-    """Fit a forest of given settings per cohort (at least 2 usable rows), store it, report training R2."""
+def save_models(cm: CohortModels, forests: DataFrame, folder: str) -> DataFrame:
+    """Store the fitted forests, one row per training set, and a manifest row per cohort that points at its forest."""
+    path = os.path.join(folder, "models")
+    forests.write.parquet(path)
+    manifest = cm.cohort_frame().join(forests.select("set_key", "n_trees", "max_depth"), "set_key")
+    return write_and_reload(manifest.withColumn("path", F.lit(path)), os.path.join(folder, "manifest"))
+
+
+def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit a forest of the usual settings per cohort (at least 2 usable rows), store it, report training R2."""
     out, store, cm = prepare(spark, folder, "fit_forest")
-    sets = cm.fit_sets(2)
-    settings = {ts.key: (n_trees, max_depth) for ts in sets}
-    models = cm.fit_final(settings)
-    save_models(cm, models, settings, out)
-    m = cm.training_metrics(models)
-    res = _by_cohort(cm, m, list(models)).select(
-        *C.COHORT_KEY, "n", F.lit(n_trees).alias("n_trees"), F.lit(max_depth).alias("max_depth"), F.col("R2").alias("train_R2")
-    )
-    return _materialise(res, out, "fit_forest", cm)
+    forests = usual_forests(cm)
+    manifest = save_models(cm, forests, out)
+    fitted = cohort_metrics(cm.training_predictions(forests), ["set_key"])
+    res = manifest.join(fitted, "set_key").select(*C.COHORT_KEY, "n", "n_trees", "max_depth", F.col("R2").alias("train_R2"))
+    return _result(res, out, cm)
 
 
-def predict_test_sets(spark: SparkSession, folder: str, n_trees: int = 15, max_depth: int = 3) -> DataFrame:
+def predict_test_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Score each cohort's usable test rows (its target site's test runs) with the cohort forest."""
     out, store, cm = prepare(spark, folder, "predict_test_sets")
-    settings = {ts.key: (n_trees, max_depth) for ts in cm.fit_sets(2)}
-    models = cm.fit_final(settings)
-    preds = cm.predict_tests(models, os.path.join(out, "test_predictions"))
-    res = preds.select(*C.COHORT_KEY, *RUN_PARAMS, C.LABEL, "prediction")
-    return _materialise(res, out, "predict_test_sets", cm)
+    preds = cm.test_predictions(usual_forests(cm))
+    return _result(preds.select(*C.COHORT_KEY, *RUN_PARAMS, C.LABEL, "prediction"), out, cm)
 
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Fold R2 and the mean absolute fold R2 of every grid setting per cohort (3 usable rows or more)."""
     out, store, cm = prepare(spark, folder, "cross_validate")
-    sets = cm.fit_sets(3)
-    scores = cm.cross_validate([(ts, t, d) for ts in sets for t, d in cm.grid.settings()])
-    res = _by_cohort(cm, scores, [ts.key for ts in sets]).select(
-        *C.COHORT_KEY, "n_trees", "max_depth", "fold", "n_valid", "fold_R2", "score"
-    )
-    return _materialise(res, out, "cross_validate", cm)
-
-
-def _tuned(cm: CohortModels, out: str) -> tuple[dict[str, tuple[int, int, float, float]], DataFrame]:
-    scores, best = cm.tune_budgeted(3)
-    trials = _by_cohort(cm, scores, list(best)).select(
-        *C.COHORT_KEY, "n_trees", "max_depth", "fold", "n_valid", "fold_R2", "score", "signed_score"
-    )
-    trials.write.parquet(os.path.join(out, "trials"))
-    return best, cm.spark.read.parquet(os.path.join(out, "trials"))
+    scores = cm.cross_validate([(s, d) for s in cm.fit_sets(3) for d in cm.grid.max_depth])
+    res = scores.join(cm.cohort_frame(), "set_key").select(*C.COHORT_KEY, "n_trees", "max_depth", "fold", "n_valid", "fold_R2", "score")
+    return _result(res, out, cm)
 
 
-def _tuning_rows(cm: CohortModels, best: dict[str, tuple[int, int, float, float]], trials: int) -> DataFrame:
-    rows = [(k, v[0], v[1], v[2], v[3], trials) for k, v in best.items()]
-    df = cm.spark.createDataFrame(
-        rows, "set_key string, n_trees int, max_depth int, best_score double, signed_score double, trials int"
-    )
-    return _by_cohort(cm, df, list(best)).select(
-        *C.COHORT_KEY, "n_trees", "max_depth", "best_score", "signed_score", "trials"
-    )
+def _tuned(cm: CohortModels, scores: DataFrame, best: DataFrame, out: str) -> DataFrame:
+    """Store every trial with its fold scores; the chosen settings per cohort."""
+    scores.join(cm.cohort_frame(), "set_key").drop("set_key").write.parquet(os.path.join(out, "trials"))
+    return best.join(cm.cohort_frame(), "set_key").select(*C.COHORT_KEY, "n_trees", "max_depth", "best_score", "signed_score", "trials")
 
 
 def tune_budgeted(spark: SparkSession, folder: str) -> DataFrame:
     """Per cohort, the best of 2 seeded grid settings by cross-validated score; every trial is stored."""
     out, store, cm = prepare(spark, folder, "tune_budgeted")
-    best, _ = _tuned(cm, out)
-    return _materialise(_tuning_rows(cm, best, cm.grid.budget), out, "tune_budgeted", cm)
+    return _result(_tuned(cm, *cm.tune_budgeted(), out), out, cm)
 
 
 def tune_bayesian(spark: SparkSession, folder: str, budget: int = 6) -> DataFrame:
-    """Per cohort, tune with a larger budget: after 2 seeded trials, each next setting maximises expected improvement.
-
-    The expected improvement of every untried setting comes from a Gaussian
-    process fitted to the cohort's earlier trial scores, computed for all
-    training sets at once in one grouped pandas step.
-    """
+    """Per cohort, the best of ``budget`` settings: after 2 seeded ones, each next trial is the one that the
+    scores of earlier trials promise most of. Every trial is stored with its place in the search."""
     out, store, cm = prepare(spark, folder, "tune_bayesian")
-    sets = {ts.key: ts for ts in cm.fit_sets(3)}
-    scores = cm.cross_validate([(ts, t, d) for ts in sets.values() for t, d in cm.budget_trials(ts, 2)])
-    tried = 2
-    grid = cm.grid.settings()
-    while tried < min(budget, len(grid)) and sets:
-        per = scores.groupBy("set_key", "n_trees", "max_depth").agg(F.first(
-            "score" if cm.grid.absolute_score else "signed_score").alias("y"))
-        nxt = per.groupBy("set_key").applyInPandas(_next_by_expected_improvement(grid), "set_key string, n_trees int, max_depth int")
-        picks = [(sets[r["set_key"]], r["n_trees"], r["max_depth"]) for r in nxt.collect() if r["set_key"] in sets]
-        if not picks:
-            break
-        scores = scores.unionByName(cm.cross_validate(picks))
-        tried += 1
-    scores.write.parquet(os.path.join(out, "trials"))
-    best = cm.best_settings(cm.spark.read.parquet(os.path.join(out, "trials")))
-    counts = dict(scores.groupBy("set_key").agg(F.count_distinct("n_trees", "max_depth")).collect())
-    rows = _tuning_rows(cm, best, 0).drop("trials")
-    trial_counts = cm.spark.createDataFrame(list(counts.items()), "set_key string, trials long")
-    cohorts = cm.cohort_frame(list(best)).join(trial_counts, "set_key").select(*C.COHORT_KEY, F.col("trials").cast("int"))
-    return _materialise(rows.join(cohorts, C.COHORT_KEY), out, "tune_bayesian", cm)
-
-
-def _next_by_expected_improvement(grid: list[tuple[int, int]]):
-    lo_t, hi_t = min(t for t, _ in grid), max(t for t, _ in grid)
-    lo_d, hi_d = min(d for _, d in grid), max(d for _, d in grid)
-
-    def scale(t, d):
-        return np.array([(t - lo_t) / max(1, hi_t - lo_t), (d - lo_d) / max(1, hi_d - lo_d)], dtype=float)
-
-    def step(pdf: pd.DataFrame) -> pd.DataFrame:
-        done = {(int(a), int(b)) for a, b in zip(pdf["n_trees"], pdf["max_depth"])}
-        todo = [s for s in grid if s not in done]
-        if not todo:
-            return pd.DataFrame({"set_key": [], "n_trees": [], "max_depth": []})
-        x = np.stack([scale(a, b) for a, b in zip(pdf["n_trees"], pdf["max_depth"])])
-        y = pdf["y"].astype(float).fillna(pdf["y"].min() if pdf["y"].notna().any() else 0.0).to_numpy()
-        mu_y, sd_y = y.mean(), y.std() or 1.0
-        yz = (y - mu_y) / sd_y
-        xc = np.stack([scale(a, b) for a, b in todo])
-
-        def kern(a, b):
-            d2 = ((a[:, None, :] - b[None, :, :]) ** 2).sum(-1)
-            return np.exp(-0.5 * d2 / 0.5 ** 2)
-
-        k = kern(x, x) + 1e-6 * np.eye(len(x))
-        ks = kern(xc, x)
-        alpha = np.linalg.solve(k, yz)
-        mean = ks @ alpha
-        var = np.clip(1.0 - np.einsum("ij,ji->i", ks, np.linalg.solve(k, ks.T)), 1e-12, None)
-        sd = np.sqrt(var)
-        best = yz.max()
-        z = (mean - best) / sd
-        cdf = 0.5 * (1 + np.vectorize(math.erf)(z / math.sqrt(2)))
-        pdf_z = np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
-        ei = (mean - best) * cdf + sd * pdf_z
-        i = int(np.argmax(ei))
-        return pd.DataFrame({"set_key": [pdf["set_key"].iloc[0]], "n_trees": [todo[i][0]], "max_depth": [todo[i][1]]})
-
-    return step
-
-
-def _evaluate(cm: CohortModels, out: str):
-    """Tune, fit and score every cohort: metrics per split, test predictions and fitted models."""
-    best, _ = _tuned(cm, out)
-    settings = {k: (v[0], v[1]) for k, v in best.items()}
-    models = cm.fit_final(settings)
-    train_m = _by_cohort(cm, cm.training_metrics(models), list(models)).select(
-        *C.COHORT_KEY, F.lit("training").alias("split"), *METRIC_COLUMNS
-    )
-    test_preds = cm.predict_tests(models, os.path.join(out, "test_predictions"))
-    test_m = cohort_metrics(test_preds, C.COHORT_KEY).select(*C.COHORT_KEY, F.lit("testing").alias("split"), *METRIC_COLUMNS)
-    return settings, models, train_m.unionByName(test_m), test_preds
+    return _result(_tuned(cm, *cm.tune_bayesian(budget), out), out, cm)
 
 
-def record_sources(cm: CohortModels, keys: list[str], out: str) -> None:
-    rows = [(c[0], c[1], c[2], " ".join(cm.sets[k].sources)) for k in keys for c in cm.sets[k].cohorts]
-    cm.spark.createDataFrame(rows, "model_type string, location_type string, location string, sources string").write.parquet(
-        os.path.join(out, "training_sources")
-    )
+def tuned_forests(cm: CohortModels, out: str) -> DataFrame:
+    """The forests of all cohorts with their tuned settings."""
+    scores, best = cm.tune_budgeted()
+    _tuned(cm, scores, best, out)
+    return cm.fit({r["set_key"]: (r["n_trees"], r["max_depth"]) for r in best.toLocalIterator()})
+
+
+def _evaluate(cm: CohortModels, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Tune, fit and score every cohort: the forests, metrics per split and stored test predictions."""
+    forests = tuned_forests(cm, out)
+    fitted = cohort_metrics(cm.training_predictions(forests), ["set_key"]).join(cm.cohort_frame(), "set_key")
+    tests = write_and_reload(cm.test_predictions(forests), os.path.join(out, "test_predictions"))
+    parts = [(fitted, "training"), (cohort_metrics(tests, C.COHORT_KEY), "testing")]
+    training, testing = (m.select(*C.COHORT_KEY, F.lit(split).alias("split"), *METRIC_COLUMNS) for m, split in parts)
+    record_sources(cm, forests, out)
+    return forests, training.unionByName(testing), tests
+
+
+def record_sources(cm: CohortModels, forests: DataFrame, out: str) -> None:
+    """Write the sites whose rows each training set really holds, a row for each; the manifest names a cohort's set."""
+    keys = [r["set_key"] for r in forests.select("set_key").toLocalIterator()]
+    present = cm.table.select("Weather").distinct()
+    cm.members(keys).join(present, "Weather").select("set_key", F.col("Weather").alias("source")).write.parquet(os.path.join(out, "training_sources"))
 
 
 def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Per tuned cohort: training and testing MAE, MSE, RMSE and R2; the source sites of each set are recorded."""
     out, store, cm = prepare(spark, folder, "train_and_evaluate")
-    settings, models, metrics, _ = _evaluate(cm, out)
-    record_sources(cm, list(models), out)
-    return _materialise(metrics, out, "train_and_evaluate", cm)
+    forests, metrics, _ = _evaluate(cm, out)
+    save_models(cm, forests, out)
+    return _result(metrics, out, cm)
 
 
 def wide_predictions(test_preds: DataFrame, test: DataFrame, inputs: list[str]) -> DataFrame:
     """One row per location type, site and usable test run, with one prediction column per scope (aligned by run key)."""
-    from sward.operators.features import usable
-
     runs = usable(test, inputs).select(F.col("Weather").alias("location"), *RUN_PARAMS, C.LABEL)
     types = test.sparkSession.createDataFrame([(t,) for t in C.LOCATION_TYPES], "location_type string")
     grid = types.crossJoin(runs)
@@ -231,50 +137,25 @@ def wide_predictions(test_preds: DataFrame, test: DataFrame, inputs: list[str])
 def compare_scopes(spark: SparkSession, folder: str) -> DataFrame:
     """The three scopes' predictions side by side on each site's usable test runs."""
     out, store, cm = prepare(spark, folder, "compare_scopes")
-    _, _, _, test_preds = _evaluate(cm, out)
-    return _materialise(wide_predictions(test_preds, store.test, cm.inputs), out, "compare_scopes", cm)
+    _, _, tests = _evaluate(cm, out)
+    return _result(wide_predictions(tests, store.test, cm.inputs), out, cm)
 
 
-def model_study(spark: SparkSession, store: FeatureStore, cm: CohortModels, out: str, verify_reload: bool = True) -> tuple[DataFrame, DataFrame]:
+def model_study(spark: SparkSession, store: FeatureStore, cm: CohortModels, out: str) -> tuple[DataFrame, DataFrame]:
     """Tune, fit and score all cohorts; write predictions, metrics and models. Returns (metrics, wide predictions)."""
-    settings, models, metrics, test_preds = _evaluate(cm, out)
-    record_sources(cm, list(models), out)
-    wide = wide_predictions(test_preds, store.test, cm.inputs)
-    wide.write.partitionBy("location_type", "location").parquet(os.path.join(out, "predictions"))
-    metrics.write.partitionBy("split").parquet(os.path.join(out, "metrics"))
-    manifest = save_models(cm, models, settings, out)
-    if verify_reload:
-        check_reloaded(cm, manifest, test_preds)
-    return spark.read.parquet(os.path.join(out, "metrics")), spark.read.parquet(os.path.join(out, "predictions"))
-
-
-def check_reloaded(cm: CohortModels, manifest: DataFrame, test_preds: DataFrame) -> None:
-    """Reload every saved model and confirm it reproduces its stored test predictions."""
-    from sward.operators.features import usable
-
-    paths = {r["set_key"]: r["path"] for r in manifest.select("set_key", "path").distinct().collect()}
-    reloaded = cm.run_parallel([(PipelineModel.load, p) for p in paths.values()])
-    test = usable(cm.test, cm.inputs)
-    parts = []
-    for k, model in zip(paths, reloaded):
-        targets = sorted({c[2] for c in cm.sets[k].cohorts})
-        rows = test.where(F.col("Weather").isin(targets))
-        parts.append(model.transform(rows).select(F.lit(k).alias("set_key"), *C.RUN_KEY, F.col("prediction").alias("_again")))
-    if not parts:
-        return
-    again = parts[0]
-    for p in parts[1:]:
-        again = again.unionByName(p)
-    diff = test_preds.join(again, ["set_key", *C.RUN_KEY]).agg(F.max(F.abs(F.col("prediction") - F.col("_again")))).first()[0]
-    if diff is not None and diff > 1e-9:
-        raise RuntimeError(f"reloaded models changed their predictions by up to {diff}")
+    forests, metrics, tests = _evaluate(cm, out)
+    save_models(cm, forests, out)
+    wide = wide_predictions(tests, store.test, cm.inputs)
+    wide = write_and_reload(wide, os.path.join(out, "predictions"), ["location_type", "location"])
+    metrics = write_and_reload(metrics, os.path.join(out, "metrics"), ["split"])
+    cm.release()
+    return metrics, wide
 
 
 def site_model_study(spark: SparkSession, folder: str) -> DataFrame:
     """Tune, fit, score and store the forests of all cohorts; returns training and testing metrics."""
     out, store, cm = prepare(spark, folder, "site_model_study")
     metrics, _ = model_study(spark, store, cm, out)
-    cm.release()
     return metrics.select(*C.COHORT_KEY, "split", *METRIC_COLUMNS)
 
 
@@ -283,17 +164,13 @@ def full_study(spark: SparkSession, folder: str) -> DataFrame:
     out, store, cm = prepare(spark, folder, "full_study")
     export_cohort_sets(store, os.path.join(out, "training_sets"))
     model_study(spark, store, cm, out)
-    cm.release()
     wide = read_predictions(spark, os.path.join(out, "predictions"))
     residual_pipeline(wide, StudyTables(spark, folder).sites(), out)
-    long = long_predictions(wide)
-    return scope_error_summary(long).select("location_type", "model_type", "n", "MAE", "RMSE", "R2")
+    return scope_error_summary(long_predictions(wide)).select("location_type", "model_type", "n", "MAE", "RMSE", "R2")
 
 
-def _materialise(df: DataFrame, out: str, name: str, cm: CohortModels) -> DataFrame:
-    """Write a job's result next to its models and read it back, then free cached training sets."""
-    path = os.path.join(out, "result")
-    df.write.parquet(path)
+def _result(df: DataFrame, out: str, cm: CohortModels) -> DataFrame:
+    """Write a job's result next to its models and read it back, then free the cached training rows."""
+    result = write_and_reload(df, os.path.join(out, "result"))
     cm.release()
-    return df.sparkSession.read.parquet(path)
-
+    return result

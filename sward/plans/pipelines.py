@@ -1,7 +1,7 @@
 """End-to-end pipelines: features, cohorts, models and residual reports.
 
 ``feature_pipeline`` turns the raw tables into stored training and test
-feature tables plus the cohort membership table. Later stages read those
+feature tables plus the source sites of cohorts. Later stages read those
 stored tables, so each stage starts from a short lineage that survives lost
 executors.
 """
@@ -23,17 +23,23 @@ from sward.sources.tables import StudyTables
 
 @dataclass
 class FeatureStore:
-    """Stored split feature tables and the cohort membership table of one study run."""
+    """Stored split feature tables of one study run, its sites, and the sources of local and regional cohorts."""
 
     train: DataFrame
     test: DataFrame
-    members: DataFrame
+    sites: DataFrame
+    listed: DataFrame
     folder: str
 
     @property
     def split(self) -> DataFrame:
         return self.train.unionByName(self.test)
 
+    @property
+    def members(self) -> DataFrame:
+        """The source sites of every cohort, global ones included."""
+        return ST.with_global_members(self.listed, self.sites)
+
 
 def split_features(tables: StudyTables, study: C.Study = C.DEFAULT_STUDY) -> DataFrame:
     """Run features labelled 'train' or 'test' by year, with their paired-row count ``n_days``."""
@@ -54,7 +60,7 @@ def write_sorted(df: DataFrame, path: str, sort_cols: list[str]) -> DataFrame:
 
 
 def feature_pipeline(tables: StudyTables, folder: str, study: C.Study = C.DEFAULT_STUDY) -> FeatureStore:
-    """Build and store the training and test feature tables and the cohort membership table.
+    """Build and store the training and test feature tables and the cohorts' source sites.
 
     The split features are computed once and written as one table partitioned
     by ``split`` (a ``split=train`` and a ``split=test`` folder), sorted by site
@@ -69,17 +75,9 @@ def feature_pipeline(tables: StudyTables, folder: str, study: C.Study = C.DEFAUL
     stored_split = spark.read.parquet(path)
     train = stored_split.where(F.col("split") == "train")
     test = stored_split.where(F.col("split") == "test")
-    members = ST.cohort_members(tables.sites(), tables.site_matches())
-    members = write_sorted(members, os.path.join(folder, "cohort_members"), C.COHORT_KEY)
-    return FeatureStore(train, test, members, folder)
-
-
-def read_cohort(store: FeatureStore, model_type: str, location_type: str, location: str) -> DataFrame:
-    """The training rows of one cohort, read from the stored features with a pushed-down site filter."""
-    sources = store.members.where(
-        (F.col("model_type") == model_type) & (F.col("location_type") == location_type) & (F.col("location") == location)
-    ).select("source")
-    return store.train.join(sources.withColumnRenamed("source", "Weather"), "Weather", "left_semi")
+    listed = ST.listed_members(tables.sites(), tables.site_matches())
+    listed = write_sorted(listed, os.path.join(folder, "listed_members"), C.COHORT_KEY)
+    return FeatureStore(train, test, tables.sites(), listed, folder)
 
 
 def export_cohort_sets(store: FeatureStore, path: str) -> DataFrame:

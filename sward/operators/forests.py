@@ -57,20 +57,41 @@ def compact_trees(model: RandomForestRegressionModel, depth: int) -> list[tuple[
     return trees
 
 
+def shallower(model: RandomForestRegressionModel, trees: list[tuple], depth: int) -> list[tuple[list[int], list[float], list[float]]]:
+    """The same trees cut at ``depth``: trees grow level by level, so a forest fitted with that depth is equal."""
+
+    def values(node, levels: int) -> list[float]:
+        if not levels or not node.subtreeDepth():
+            return [node.prediction()] * 2**levels
+        return values(node.leftChild(), levels - 1) + values(node.rightChild(), levels - 1)
+
+    tests = 2**depth - 1
+    roots = [tree._java_obj.rootNode() for tree in model.trees]
+    return [(feature[:tests], threshold[:tests], values(root, depth)) for (feature, threshold, _), root in zip(trees, roots, strict=True)]
+
+
 def standardised(x: Column, means: Column, deviations: Column) -> Column:
     return F.zip_with(F.zip_with(x, means, lambda v, m: v - m), deviations, lambda v, d: v / d)
 
 
-def fit_forest(rows: DataFrame, label: str, n: int, means: list[float], deviations: list[float], n_trees: int, max_depth: int,
-               seed: int) -> tuple:
-    """A forest fitted to the array column ``x`` of about ``n`` rows, as a row of FOREST_COLUMNS."""
+def fit_forests(rows: DataFrame, label: str, n: int, means: list[float], deviations: list[float], n_trees: int, depths: list[int],
+                seed: int) -> list[tuple]:
+    """Forests of several depths from one fit to the array column ``x`` of about ``n`` rows, as rows of FOREST_COLUMNS."""
+    deepest = max(depths)
     forest = RandomForestRegressor(
-        labelCol=label, numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="all", seed=seed,
+        labelCol=label, numTrees=n_trees, maxDepth=deepest, featureSubsetStrategy="all", seed=seed,
         maxMemoryInMB=FOREST_TASK_MEMORY_MB, bootstrap=n >= MIN_BAGGED_ROWS,
     )
     features = array_to_vector(standardised(F.col("x"), F.lit(means), F.lit(deviations)))
     model = forest.fit(rows.select(features.alias("features"), label))
-    return max_depth, means, deviations, compact_trees(model, max_depth)
+    trees = compact_trees(model, deepest)
+    return [(d, means, deviations, trees if d == deepest else shallower(model, trees, d)) for d in depths]
+
+
+def fit_forest(rows: DataFrame, label: str, n: int, means: list[float], deviations: list[float], n_trees: int, max_depth: int,
+               seed: int) -> tuple:
+    """One forest as a row of FOREST_COLUMNS."""
+    return fit_forests(rows, label, n, means, deviations, n_trees, [max_depth], seed)[0]
 
 
 def tree_values(x: str = "x") -> Column:

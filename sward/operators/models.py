@@ -31,7 +31,7 @@ from sward import config as C
 from sward.functions.metrics import metric_aggregates, r2_from
 from sward.operators.cohorts import deviation, pooled, pooled_without_each, site_moments
 from sward.operators.features import usable
-from sward.operators.forests import FOREST_COLUMNS, fit_forest, mean_of, prediction, tree_values
+from sward.operators.forests import FOREST_COLUMNS, fit_forest, fit_forests, mean_of, prediction, tree_values
 from sward.operators.ranking import shuffled_places
 from sward.sources.workdir import stored
 
@@ -198,17 +198,23 @@ class CohortModels:
         """What forests fitted on the other folds predict for every training row of (set, depth) pairs.
 
         ``values`` holds each tree's prediction: a forest's prediction is the mean of its trees, so one
-        fit serves every smaller number of trees.
+        fit serves every smaller number of trees, and likewise every smaller depth.
         """
+        depths: dict[str, list[int]] = {}
+        for s, depth in trials:
+            depths.setdefault(s.key, []).append(depth)
 
-        def one(trial: tuple[TrainingSet, int, int]) -> tuple:
-            s, depth, fold = trial
+        def one(task: tuple[str, int]) -> list[tuple]:
+            key, fold = task
+            s = self.sets[key]
             n = s.n - math.ceil(s.n / self.grid.folds)
-            return s.key, fold, *fit_forest(self.rows_of(s, fold), C.LABEL, n, s.means, s.deviations, n_trees, depth, self.grid.seed)
+            found = fit_forests(self.rows_of(s, fold), C.LABEL, n, s.means, s.deviations, n_trees, depths[key], self.grid.seed)
+            return [(key, fold, *forest) for forest in found]
 
-        fits = run_parallel(one, [(s, depth, fold) for s, depth in trials for fold in range(1, self.grid.folds + 1)])
+        tasks = [(key, fold) for key in depths for fold in range(1, self.grid.folds + 1)]
+        fits = [forest for found in run_parallel(one, tasks) for forest in found]
         forests = stored(self.spark.createDataFrame(fits, f"set_key string, fold int, {FOREST_COLUMNS}"), "fold-forests")
-        members = self.members(list({s.key: s for s, _ in trials}))
+        members = self.members(list(depths))
         rows = self.table.join(members, "Weather").withColumn("fold", self.fold(F.col("place") + F.col("shift")).cast("int"))
         scored = rows.join(forests, ["set_key", "fold"]).withColumn("values", tree_values())
         return scored.select("set_key", "max_depth", "fold", *C.RUN_KEY, C.LABEL, "values")

@@ -8,6 +8,8 @@ scope with ``long_predictions``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,23 +148,23 @@ def approx_residual_box_stats(long: DataFrame, accuracy: int = 10000) -> DataFra
     return approx_quantiles(with_residual(long), keys, "Residual", {"q1": 0.25, "median": 0.5, "q3": 0.75}, accuracy)
 
 
-def merge_result_runs(runs: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Merge result tables of separate runs, listed oldest first; per key the latest run's row wins.
+def latest_results(runs: DataFrame, keys: list[str], order: str = "run") -> DataFrame:
+    """One row per key from the result tables of several runs: the one of the run that is last by ``order``.
 
     Rows that share a key within one run resolve to the greatest row, so the
     result does not depend on file or partition order.
     """
-    tagged = None
-    for i, run in enumerate(runs):
-        t = run.withColumn("_run", F.lit(i))
-        tagged = t if tagged is None else tagged.unionByName(t)
-    values = [c for c in runs[0].columns if c not in keys]
-    latest = tagged.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.struct(F.col("_run"), F.struct(*values))).alias("_row")
-    )
+    values = [c for c in runs.columns if c not in (*keys, order)]
+    latest = runs.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(F.col(order), F.struct(*values))).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def merge_result_runs(runs: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Merge result tables of separate runs, listed oldest first; per key the latest run's row wins."""
+    numbered = [run.withColumn("run", F.lit(i)) for i, run in enumerate(runs)]
+    return latest_results(reduce(DataFrame.unionByName, numbered), keys)
+
+
 _LONG_SQL = """SELECT location_type, location, s.model_type, s.prediction, target_var,
   Year, SoilWater, SoilFertility, Irrigation, FertMonth, FertDay, FertRate
 FROM stored_predictions,

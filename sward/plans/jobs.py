@@ -100,8 +100,14 @@ def error_by_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def residual_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes and returns one long table of absolute residuals of every stored scope, with site names."""
-    return stored(PR.residual_report(_long(spark, folder), StudyTables(spark, folder).sites()), "residual_report")
+    """Writes and returns one long table of absolute residuals of every stored scope, with site names.
+
+    Predictions are first laid out in a folder for each location type and site; the report takes both from there.
+    """
+    t = StudyTables(spark, folder)
+    files = os.path.join(fresh_dir(spark, "residual_report"), "predictions")
+    t.stored_predictions().write.partitionBy("location_type", "location").parquet(files)
+    return stored(PR.residual_report(PR.long_predictions(PL_.read_predictions(spark, files)), t.sites()), "residual_report")
 
 
 def residual_slice(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,13 +131,6 @@ def approx_residual_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return PR.approx_residual_box_stats(_long(spark, folder))
 
 
-def merge_result_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored per-site prediction tables merged into one row per location type, site and run key."""
-    stored = StudyTables(spark, folder).stored_predictions()
-    keys = ["location_type", "location"] + C.RUN_PARAMETERS
-    return PR.merge_result_runs([stored], keys)
-
-
 def calibration_line(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares line of predicted on actual response per stored model."""
     return PL.calibration_line(_long(spark, folder))

@@ -15,8 +15,16 @@ from pyspark.sql import functions as F
 from sward import config as C
 from sward.operators.features import usable
 from sward.operators.models import CohortModels, cohort_metrics
-from sward.operators.predictions import long_predictions, scope_error_summary
-from sward.plans.pipelines import FeatureStore, export_cohort_sets, feature_pipeline, read_predictions, residual_pipeline
+from sward.operators.predictions import latest_results, long_predictions, scope_error_summary
+from sward.plans.pipelines import (
+    FeatureStore,
+    add_result_run,
+    export_cohort_sets,
+    feature_pipeline,
+    read_predictions,
+    registered_runs,
+    residual_pipeline,
+)
 from sward.sources.tables import StudyTables
 from sward.sources.workdir import fresh_dir, write_and_reload
 
@@ -141,6 +149,16 @@ def compare_scopes(spark: SparkSession, folder: str) -> DataFrame:
     return _result(wide_predictions(tests, store.test, cm.inputs), out, cm)
 
 
+def merge_result_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Test predictions of all runs in one table: the stored ones, and where a new run of the forests covers
+    the same location type, site and run, the new ones."""
+    out, store, cm = prepare(spark, folder, "merge_result_runs")
+    runs = os.path.join(out, "runs")
+    add_result_run(StudyTables(spark, folder).stored_predictions(), runs, 1)
+    add_result_run(wide_predictions(cm.test_predictions(usual_forests(cm)), store.test, cm.inputs), runs, 2)
+    return _result(latest_results(registered_runs(spark, runs), ["location_type", "location", *RUN_PARAMS]), out, cm)
+
+
 def model_study(spark: SparkSession, store: FeatureStore, cm: CohortModels, out: str) -> tuple[DataFrame, DataFrame]:
     """Tune, fit and score all cohorts; write predictions, metrics and models. Returns (metrics, wide predictions)."""
     forests, metrics, tests = _evaluate(cm, out)

@@ -102,6 +102,16 @@ def read_predictions(spark, path: str) -> DataFrame:
     return spark.read.schema(named).parquet(path)
 
 
+def add_result_run(predictions: DataFrame, folder: str, run: int) -> None:
+    """Register a run's wide predictions under its number; a number can be used once."""
+    predictions.write.mode("errorifexists").partitionBy("location_type", "location").parquet(os.path.join(folder, f"run={run}"))
+
+
+def registered_runs(spark, folder: str) -> DataFrame:
+    """The predictions of all registered runs with their ``run`` number, read in one scan."""
+    return read_predictions(spark, folder)
+
+
 def residual_pipeline(predictions: DataFrame, sites: DataFrame, folder: str) -> DataFrame:
     """From wide predictions to the stored residual table and the box statistics of every residual report."""
     from sward.operators.predictions import long_predictions, residual_breakdowns, residual_report

@@ -166,23 +166,16 @@ def usable(features: DataFrame, inputs: list[str], label: str = C.LABEL) -> Data
     return features.where(cond)
 
 
-def run_features_sql(window: C.FeatureWindow = C.FeatureWindow(), with_days: bool = False, with_split: bool = False,
-                     periods: C.StudyPeriods = C.StudyPeriods()) -> str:
-    """Reference SQL (DuckDB) for :func:`run_features`, written with plain row-multiplying joins."""
+def _paired_rows_sql(window: C.FeatureWindow) -> str:
+    """The paired, labelled and screened daily rows behind the averages, as the DuckDB table expression ``rows``."""
     from sward.operators import duckdb_fragments as D
 
     state = list(window.state_variables) if window.state else []
     weather_vars = list(window.weather_variables) if window.weather else []
-    avgs = ",\n  ".join(
-        f"AVG(CASE WHEN day >= {a} AND day <= {b} THEN {v} END) AS {C.feature_name(v, a, b)}"
-        for _, v, a, b in window.buckets()
-    )
     state_sel = "".join(f", {v}" for v in state)
     wx_sel = "".join(f", {v}" for v in weather_vars)
     wx_cols = "".join(f", w.{v}" for v in weather_vars)
-    key = ", ".join(C.RUN_KEY)
-    extra = ",\n  COUNT(*) AS n_days" if with_days else ""
-    body = f"""WITH sim AS (
+    return f"""WITH sim AS (
   SELECT File, {D.run_site()} AS Weather, {D.run_date()} AS date, {D.day()} AS day,
   {D.decoded()}, HerbageCut{state_sel}
   FROM simulations
@@ -202,7 +195,19 @@ def run_features_sql(window: C.FeatureWindow = C.FeatureWindow(), with_days: boo
   JOIN lab l USING (File)
   WHERE p.FertRate <> 0 AND p.day >= {window.lower} AND p.day < {window.upper}
   {"AND b.baseline_0_65_HerbageCut <> 0" if window.drop_zero_baseline else ""}
-)
+)"""
+
+
+def run_features_sql(window: C.FeatureWindow = C.FeatureWindow(), with_days: bool = False, with_split: bool = False,
+                     periods: C.StudyPeriods = C.StudyPeriods()) -> str:
+    """Reference SQL (DuckDB) for :func:`run_features`, written with plain row-multiplying joins."""
+    avgs = ",\n  ".join(
+        f"AVG(CASE WHEN day >= {a} AND day <= {b} THEN {v} END) AS {C.feature_name(v, a, b)}"
+        for _, v, a, b in window.buckets()
+    )
+    key = ", ".join(C.RUN_KEY)
+    extra = ",\n  COUNT(*) AS n_days" if with_days else ""
+    body = f"""{_paired_rows_sql(window)}
 SELECT {key},
   {avgs + "," if avgs else ""}
   MIN(target_var) AS target_var{extra}
@@ -214,6 +219,17 @@ FROM ({body}) f
 WHERE Year BETWEEN {periods.train_first} AND {periods.train_last} OR Year BETWEEN {periods.test_first} AND {periods.test_last}"""
 
 
+def bucket_coverage_sql(window: C.FeatureWindow = C.FeatureWindow()) -> str:
+    """Reference SQL (DuckDB) for :func:`bucket_coverage`."""
+    key, variables, width = ", ".join(C.RUN_KEY), window_variables(window), window.widths[0]
+    days = ", ".join(f"COUNT(DISTINCT CASE WHEN day BETWEEN first_day AND first_day + {width - 1} AND {v} IS NOT NULL THEN day END) AS days_{v}" for v in variables)
+    thin = " + ".join(f"(days_{v} BETWEEN 1 AND 2)::INTEGER" for v in variables)
+    starts = ", ".join(map(str, window.bucket_starts(width)))
+    return f"""{_paired_rows_sql(window)}
+SELECT *, ({thin})::INTEGER AS thin_averages FROM (
+  SELECT {key}, first_day, {days} FROM rows, (SELECT unnest([{starts}]) AS first_day) GROUP BY {key}, first_day)"""
+
+
 # Reference SQL: run features with the study's defaults (days -28 to -1, 7-day buckets, 15 variables).
 RUN_FEATURES_SQL = run_features_sql()
 # Reference SQL: 5-day buckets of the weather variables only, days -28 to -1.
@@ -231,3 +247,5 @@ WHERE Year BETWEEN {periods.train_first} AND {periods.train_last} OR Year BETWEE
 
 # Reference SQL: split run features with the study's defaults.
 SPLIT_FEATURES_SQL = split_features_sql()
+# Reference SQL: days behind each weekly average.
+FEATURE_BUCKET_COVERAGE_SQL = bucket_coverage_sql()

@@ -19,7 +19,7 @@ def _blocks(rows: DataFrame, identity: list[str], prefix: str, label: str) -> Da
     """Prefixed rows with standardised inputs ``z``, in ``<prefix>block`` of ``<prefix>blocks`` of about BLOCK_ROWS rows."""
     sizes = rows.groupBy("Weather").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias(f"{prefix}blocks"))
     return rows.join(sizes, "Weather").select(
-        "Weather", *[F.col(c).alias(prefix + c) for c in (*identity, label)], standardised(F.col("x"), F.col("means"), F.col("deviations")).alias("z"),
+        F.col("Weather").alias("Weather"), *[F.col(c).alias(prefix + c) for c in (*identity, label)], standardised(F.col("x"), F.col("means"), F.col("deviations")).alias("z"),
         f"{prefix}blocks", F.pmod(F.xxhash64(*identity), f"{prefix}blocks").alias(f"{prefix}block"),
     )
 

@@ -11,10 +11,10 @@ from sward.sources.tables import SCHEMAS
 from sward.sources.workdir import write_and_reload
 
 EXPORTED = ["simulations", "weather", "response_rates"]
-# An empty field is NULL and a pair of quotes is empty text; quotes in text are doubled, and text may
-# hold commas and line breaks.
+# Quotes in text are doubled, and text may hold commas and line breaks. An empty field is read as the NULL
+# marker and a pair of quotes as empty text, so the marker must be something that no text consists of.
 CSV_LAYOUT = {
-    "header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "", "multiLine": True, "lineSep": "\n",
+    "header": True, "quote": '"', "escape": '"', "nullValue": "\0", "emptyValue": "", "multiLine": True, "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 }
 

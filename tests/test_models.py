@@ -1,13 +1,13 @@
-"""Model properties on the sf0.01 tables: predictions stay in the training label range,
-folds are disjoint and complete, tuning respects its budget, and no cohort leaks."""
+"""Cohort models on the sf0.01 tables: folds, tuning, stored results, and that no cohort leaks."""
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sward import config as C
-from sward.operators.models import CohortModels
+from sward.operators.models import CohortModels, searched
 from sward.plans import jobs, model_jobs
 from sward.plans.pipelines import feature_pipeline
 from sward.sources.tables import StudyTables
@@ -15,18 +15,33 @@ from sward.sources.workdir import fresh_dir
 
 
 @pytest.fixture(scope="module")
-def models(spark, sf001):
-    store = feature_pipeline(StudyTables(spark, sf001), fresh_dir(spark, "model-tests"))
-    cm = CohortModels(store.train, store.test, store.members)
+def store(spark, sf001):
+    return feature_pipeline(StudyTables(spark, sf001), fresh_dir(spark, "model-tests"))
+
+
+@pytest.fixture(scope="module")
+def models(store):
+    cm = CohortModels(store.train, store.test, store.sites, store.listed)
     yield cm
     cm.release()
 
 
 def test_folds_disjoint_complete_and_balanced(models):
-    for ts in models.fit_sets(3)[:5]:
-        folds = models.data(ts).groupBy("fold").count().collect()
-        sizes = sorted(r["count"] for r in folds)
-        assert sum(sizes) == ts.n and sizes[-1] - sizes[0] <= 1 and len(sizes) == min(3, ts.n)
+    sets = models.fit_sets(3)
+    chosen = [s for s in sets if s.sources is None][:3] + [s for s in sets if s.sources][:3]
+    placed = models.table.join(models.members([s.key for s in chosen]), "Weather")
+    placed = placed.withColumn("fold", models.fold(F.col("place") + F.col("shift")))
+    for s in chosen:
+        own = {tuple(r) for r in models.rows_of(s).select(*C.RUN_KEY, "fold").collect()}
+        sizes = pd.Series([r[-1] for r in own]).value_counts()
+        assert len(own) == s.n and sizes.max() - sizes.min() <= 1 and len(sizes) == min(3, s.n)
+        assert {tuple(r) for r in placed.where(F.col("set_key") == s.key).select(*C.RUN_KEY, "fold").collect()} == own
+
+
+def test_sets_hold_the_rows_of_their_sources(models, store):
+    rows = {(r.model_type, r.location_type, r.location): r.n for r in store.members.withColumnRenamed("source", "Weather").join(
+        models.table, "Weather").groupBy(*C.COHORT_KEY).agg(F.count("*").alias("n")).collect()}
+    assert {c: s.n for s in models.sets.values() for c in s.cohorts if s.n} == rows
 
 
 def test_budget_trials_distinct_and_repeatable(models):
@@ -35,6 +50,44 @@ def test_budget_trials_distinct_and_repeatable(models):
     assert a == b and len(set(a)) == 2 and all(s in models.grid.settings() for s in a)
 
 
+@pytest.mark.parametrize("budget", [2, 6, 20])
+def test_search_reads_scores_one_trial_at_a_time(budget):
+    grid = pd.DataFrame([("s", t, d, -abs(t - 14) - d, None) for t in range(10, 16) for d in (2, 3)],
+                        columns=["set_key", "n_trees", "max_depth", "y", "drawn"])
+    grid.loc[[0, 5], "drawn"] = [1, 0]
+    tried = searched(grid, budget)
+    settings = list(zip(tried["n_trees"], tried["max_depth"], strict=True))
+    assert len(settings) == len(set(settings)) == min(budget, 12) and settings[:2] == [(12, 3), (10, 2)]
+    # Scores of settings that are tried later can't change the earlier choices.
+    later = [i for i in grid.index if (grid["n_trees"][i], grid["max_depth"][i]) not in settings]
+    grid.loc[later, "y"] = 100.0
+    assert searched(grid, budget).equals(tried)
+
+
+def test_best_setting_prefers_score_then_fewer_trees_then_depth(spark, models):
+    scores = [("a", 12, 2, 1, 0.5, 0.1), ("a", 11, 3, 1, 0.5, 0.2), ("a", 11, 2, 1, 0.5, 0.3), ("a", 10, 2, 1, 0.4, 0.9), ("b", 10, 3, 1, None, None)]
+    frame = spark.createDataFrame(scores, "set_key string, n_trees int, max_depth int, fold int, score double, signed_score double")
+    assert {tuple(r) for r in models.best_settings(frame).collect()} == {("a", 11, 2, 0.5, 0.3, 4), ("b", 10, 3, None, None, 1)}
+
+
+def test_model_study_stores_what_it_reports(spark, store, models):
+    out = fresh_dir(spark, "study-test")
+    metrics, wide = model_jobs.model_study(spark, store, models, out)
+    tuned = {c: s for s in models.fit_sets(3) for c in s.cohorts}
+    sizes = {(r.model_type, r.location_type, r.location): r.n for r in metrics.where("split = 'training'").collect()}
+    assert sizes == {c: s.n for c, s in tuned.items()}
+    tests = spark.read.parquet(f"{out}/test_predictions")
+    assert metrics.where("split = 'testing'").agg(F.sum("n")).first()[0] == tests.count()
+    filled = wide.select([F.count(f"{s}_model") for s in C.SCOPES]).first()
+    assert sum(filled) == tests.count() and wide.count() == 2 * models.test.count()
+    assert spark.read.parquet(f"{out}/manifest").count() == len(tuned)
+    # The stored forests alone give the same predictions again.
+    again = models.test_predictions(spark.read.parquet(f"{out}/models"))
+    assert again.exceptAll(tests.select(*again.columns)).count() == 0
+    sources = {(r.set_key, r.source) for r in spark.read.parquet(f"{out}/training_sources").collect()}
+    assert sources and all(models.counts.get(site, 0) for _, site in sources)
+
+
 def test_predictions_within_cohort_training_label_range(spark, sf001):
     preds = model_jobs.predict_test_sets(spark, sf001)
     assert preds.count() > 0

@@ -3,8 +3,9 @@
 A text is a layer. Each layer is searched for secrets and for encodings: URL escapes, Unicode
 escapes, base64 and, in bytes from base64, gzip or zlib data. What they decode to joins the
 worklist as a new layer, until no layer yields a new one. A layer seen before, at the same place,
-isn't opened again, so that runs which decode to each other end. Every layer remembers where its
-characters come from, so a secret found at any depth has a span in the text itself.
+isn't opened again, so that runs which decode to each other end. Every layer knows where each of its
+characters comes from, so a secret found at any depth has a span in the text itself. Compressed data is
+unpacked and searched piece by piece, however much it holds.
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ KINDS = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 24, 0),
 }
 URL_RUN = re.compile(r"[\w.~:/?=&+%-]+")
-URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
+#: Escapes of any depth: the mark itself may be escaped, again and again.
+URL_ESCAPE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
 UNICODE_RUN = re.compile(r"[\x21-\x7e]+")
-UNICODE_ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
+UNICODE_ESCAPE = re.compile(r"\\(?:u005[Cc]|x5[Cc])*(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 #: An ordinary word that starts a line and goes on with others: it doesn't belong to base64 on the line before.
 PROSE = r"""(?:[A-Za-z][a-z]{0,14}|[A-Z]{1,15})(?![A-Za-z0-9+/_=-]|[ \t]*(?:[<>)\]}]|["'](?!\w)|\r?\n|\Z))"""
 #: Base64, also wrapped.
@@ -40,16 +42,23 @@ BASE64_RUN = re.compile(rf"[A-Za-z0-9+/_-]++(?:[ \t]*\r?\n[ \t]*(?!{PROSE})[A-Za
 LEAST_BASE64 = 16
 #: How gzip and zlib streams begin.
 COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+#: Bytes of unpacked data that are searched at once, and how many of them the next piece repeats.
+PIECE, OVERLAP = 1 << 20, 1 << 14
 
 
 @dataclass(frozen=True)
 class Layer:
-    """Text to search, and where the part from ``start`` to ``end`` of it lies in the original."""
+    """Text to search, with the start and end of each of its characters in the original (None: the same)."""
 
     text: str
-    place: Callable[[int, int], tuple[int, int]]
+    starts: np.ndarray | None = None
+    ends: np.ndarray | None = None
     packed: bool = False  # its characters are bytes, of which some may be compressed or part of UTF-16
 
+    def place(self, start, end):
+        """Where the parts from ``start`` to ``end`` lie in the original; for numbers or arrays of them."""
+        return (start, end) if self.starts is None else (self.starts[start], self.ends[end - 1])
+
 
 @dataclass(frozen=True, order=True)
 class Secret:
@@ -69,8 +78,8 @@ def plain_secrets(text: str) -> Iterator[Secret]:
                 yield Secret(m.start(), rank, m.end())
 
 
-def unescaped(text: str, escape: re.Pattern) -> tuple[str, Callable[[int], int]]:
-    """A text with its escapes replaced by their characters, and a function from offsets in it to the old ones."""
+def unescaped(text: str, escape: re.Pattern) -> tuple[str, np.ndarray]:
+    """A text with its escapes replaced by their characters, and the old offset of each new one, the end included."""
     out, ends, cut, before, length = [], [], [0], 0, 0
     for m in escape.finditer(text):
         out += [text[before : m.start()], chr(int(m[m.lastindex], 16))]
@@ -78,50 +87,60 @@ def unescaped(text: str, escape: re.Pattern) -> tuple[str, Callable[[int], int]]
         before = m.end()
         ends.append(length)
         cut.append(before - length)
-    return "".join([*out, text[before:]]), lambda i: i + cut[bisect_right(ends, i)]
+    new = "".join([*out, text[before:]])
+    offsets = np.arange(len(new) + 1)
+    return new, offsets + np.array(cut)[np.searchsorted(ends, offsets, side="right")]
 
 
-def from_base64(run: str) -> Iterator[tuple[str, Callable[[int, int], tuple[int, int]]]]:
-    """The bytes of a base64 run from each of its first four characters, and where parts of them lie in the run.
+def from_base64(run: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """The bytes of a base64 run from each of its first four characters, and where each starts and ends in the run.
 
     Text right before the encoded part, as in a path, can shift its start to any of the four.
     """
-    body, lines, length = [], [], 0
-    for line in re.finditer(r"[A-Za-z0-9+/_-]+", run):
-        lines.append(length)
-        body.append((line[0], line.start() - length))
-        length += len(line[0])
-    joined = "".join(line for line, _ in body).replace("-", "+").replace("_", "/")
-
-    def at(i: int) -> int:
-        return i + body[bisect_right(lines, i) - 1][1]
-
+    lines = list(re.finditer(r"[A-Za-z0-9+/_-]+", run))
+    at = np.concatenate([np.arange(line.start(), line.end()) for line in lines])
+    joined = "".join(line[0] for line in lines).replace("-", "+").replace("_", "/")
     for skipped in range(4):
         chars = joined[skipped:]
         chars = chars[: len(chars) - (len(chars) % 4 == 1)]
         data = base64.b64decode(chars + "=" * (-len(chars) % 4))
+        i = np.arange(len(data))
+        ends = at[skipped + (i + 1) * 4 // 3 - 1] + 1
+        ends[-1:] = len(run)
+        yield data.decode("latin-1"), at[skipped + i * 4 // 3], ends
 
-        def place(start: int, end: int, skipped=skipped, size=len(data)) -> tuple[int, int]:
-            first = skipped + start * 4 // 3
-            last = len(run) if end == size else at(max(skipped + end * 4 // 3 - 1, first)) + 1
-            return at(first), last
 
-        yield data.decode("latin-1"), place
+def inflated(data: memoryview, stream) -> Iterator[bytes]:
+    """What a zlib decompressor makes of some data, at most PIECE bytes at a time."""
+    piece = b""
+    while not stream.eof and (data or len(piece) == PIECE):
+        piece = stream.decompress(data, PIECE)
+        data = stream.unconsumed_tail
+        yield piece
 
 
-def decompressed(data: bytes) -> Iterator[tuple[str, int, int]]:
-    """What each gzip or zlib stream in some bytes holds, and where the stream starts and ends."""
+def unpacked(layer: Layer) -> Iterator[Layer]:
+    """What each gzip or zlib stream in a layer of bytes holds, in overlapping pieces that are made when asked for.
+
+    Parts of compressed data have no place of their own, so every piece has that of its stream.
+    """
+    data = layer.text.encode("latin-1")
     for m in COMPRESSED.finditer(data):
         stream = zlib.decompressobj(47)
         try:
-            text = stream.decompress(memoryview(data)[m.start() :])
+            for _ in inflated(memoryview(data)[m.start() :], stream):
+                pass
         except zlib.error:
             continue
-        yield text.decode("latin-1"), m.start(), len(data) - len(stream.unused_data)
+        whole = layer.place(m.start(), len(data) - len(stream.unused_data))
+        kept = b""
+        for piece in inflated(memoryview(data)[m.start() :], zlib.decompressobj(47)):
+            kept = kept[-OVERLAP:] + piece
+            yield Layer(kept.decode("latin-1"), *(np.broadcast_to(np.int64(x), len(kept)) for x in whole), packed=True)
 
 
 def inner_layers(layer: Layer) -> Iterator[Layer]:
-    """The layers that a layer's escapes and encoded runs decode to.
+    """The layers that a layer's escapes and encoded runs decode to, without compressed data.
 
     Escapes are decoded in the whole layer, so that a name and its value stay side by side, and in each run
     alone, where no name before the run can take its first word for a value.
@@ -131,30 +150,17 @@ def inner_layers(layer: Layer) -> Iterator[Layer]:
             continue
         runs = [(m.start(), m[0]) for m in run.finditer(layer.text) if escape.search(m[0])]
         for first, part in {(0, layer.text), *runs}:
-            text, at = unescaped(part, escape)
-
-            def place(start: int, end: int, first=first, at=at) -> tuple[int, int]:
-                return layer.place(first + at(start), first + at(end))
-
-            yield Layer(text, place)
+            text, offsets = unescaped(part, escape)
+            yield Layer(text, *layer.place(first + offsets[:-1], first + offsets[1:]))
     for m in BASE64_RUN.finditer(layer.text):
         if len(m[0]) < LEAST_BASE64:
             continue
-        for text, within in from_base64(m[0]):
-
-            def place(start: int, end: int, first=m.start(), within=within) -> tuple[int, int]:
-                start, end = within(start, end)
-                return layer.place(first + start, first + end)
-
-            yield Layer(text, place, packed=True)
-    if layer.packed:
-        for text, first, last in decompressed(layer.text.encode("latin-1")):
-            whole = layer.place(first, last)  # parts of compressed data have no place of their own
-            yield Layer(text, lambda start, end, whole=whole: whole, packed=True)
-        if "\0" in layer.text:
-            kept = [i for i, c in enumerate(layer.text) if c != "\0"]
-            if kept:
-                yield Layer(layer.text.replace("\0", ""), lambda start, end: layer.place(kept[start], kept[end - 1] + 1))
+        for text, starts, ends in from_base64(m[0]):
+            yield Layer(text, *layer.place(m.start() + starts, m.start() + ends), packed=True)
+    if layer.packed and "\0" in layer.text:
+        kept = np.array([i for i, c in enumerate(layer.text) if c != "\0"], np.int64)
+        if len(kept):
+            yield Layer(layer.text.replace("\0", ""), *layer.place(kept, kept + 1))
 
 
 def find_secrets(text: str | None) -> tuple[list[Secret], list[Secret]]:
@@ -164,17 +170,24 @@ def find_secrets(text: str | None) -> tuple[list[Secret], list[Secret]]:
     """
     base = sorted(plain_secrets(text or ""))
     found = set(base)
-    work = [Layer(text or "", lambda start, end: (start, end))]
+    work = [inner_layers(Layer(text or ""))]
     seen: set[tuple[bytes, tuple[int, int]]] = set()
     while work:
-        for layer in inner_layers(work.pop()):
-            place = layer.place(0, len(layer.text))
-            known = (sha256(layer.text.encode("utf-8", "replace")).digest(), place)
-            if known in seen:
-                continue
-            seen.add(known)
-            work.append(layer)
-            found.update(Secret(start, s.rank, end) for s in plain_secrets(layer.text) for start, end in [layer.place(s.start, s.end)])
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        place = tuple(map(int, layer.place(0, len(layer.text)))) if layer.text else (0, 0)
+        known = (sha256(layer.text.encode("utf-8", "replace")).digest(), place)
+        if known in seen:
+            continue
+        seen.add(known)
+        for s in plain_secrets(layer.text):
+            start, end = layer.place(s.start, s.end)
+            found.add(Secret(int(start), s.rank, int(end)))
+        work.append(iter(list(inner_layers(layer))))
+        if layer.packed:
+            work.append(unpacked(layer))
     return base, sorted(found)
 
 
@@ -184,7 +197,8 @@ def listed(secrets: list[Secret]) -> str:
 
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Secrets of each text: ``key``, n_assign, n_access, n_hex and base_spans for those written
-    plainly, and spans for all. A span is kind:start:end in characters, end exclusive."""
+    plainly, and spans for all. A span is kind:start:end in characters, end exclusive. A null text counts
+    as empty; repeated rows each give a row."""
 
     def scanned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

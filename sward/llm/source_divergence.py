@@ -27,7 +27,7 @@ class Bounds:
     """What tasks hold at once. None of these changes a result."""
 
     #: Distinct words of a language before their document counts are passed on.
-    held_words: int = 300_000
+    held_words: int = 100_000
     #: Words in one perfect hash, and words whose hashes are broadcast together, about 25 bytes each. A
     #: larger vocabulary takes another pass over the texts.
     shard_words: int = 100_000

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sward.llm.components import components
+from sward.llm.row_filter import may_have
 from sward.llm.words import mixed, shingles, word_hashes
 from sward.sources.workdir import stored
 
@@ -180,7 +181,9 @@ def tied_by_sets(docs: DataFrame, places: DataFrame, key: str, text: str) -> Dat
     def compared(frame: pd.DataFrame) -> pd.DataFrame:
         return ties(frame, "hood", lambda some: similar([np.unique(shingles(words)) for words in some["words"]]))
 
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(places, "id")
+    places = stored(places, "near-duplicates")
+    wanted = may_have(places, "id")(F.coalesce(F.col("id"), F.lit(0)))  # most texts have no neighbour and stay where they are
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where(wanted).join(places, "id")
     words = texts.repartition("task", "cell").select("id", "hood", "task", "cell", word_hashes(F.col("text")).alias("words"))
     return stored(words.groupBy("task", "cell").applyInPandas(compared, "a long, b long"), "near-duplicates")
 
@@ -220,9 +223,9 @@ def confirmed(docs: DataFrame, hoods: DataFrame, key: str, text: str) -> DataFra
     in_block = F.transform(numbers[1], lambda c: own * F.col("chunks") + c)
     in_chunk = F.transform(numbers[0], lambda b: b * F.col("chunks") + chunk)
     cell = F.when(F.col("component") == F.col("largest"), in_block).otherwise(F.array_union(in_block, in_chunk))
-    rest = stored(rest.select("id", "hood", F.col("hood").alias("task"), F.explode(cell).alias("cell")), "near-duplicates")
-    if rest.isEmpty():
+    if most.isEmpty():
         return known
+    rest = rest.select("id", "hood", F.col("hood").alias("task"), F.explode(cell).alias("cell"))
     return components(known.toDF("b", "a").select("a", "b").union(tied_by_sets(docs, rest, key, text)))
 
 

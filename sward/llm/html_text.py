@@ -3,7 +3,10 @@
 The first pass decides the clear blocks: what lies in a menu, footer, advert or the like, or is
 mostly links, is left out; what is long enough and has stop words as prose does is kept. The second
 pass gives each short or unclear block the label of the nearest decided block of the same article,
-so that headings and one-word paragraphs stay with the text around them.
+so that headings, one-word paragraphs and paragraphs that are a link stay with the text around them.
+
+Stop words are listed for a few languages. Where a page has hardly any of them, or a block is very long,
+length and links alone decide.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,7 +31,7 @@ RAW = {"script", "style", "iframe", "title", "textarea", "noscript"}
 #: Elements that never hold main text, and the same told by a class, id or role.
 ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog"}
 ASIDE_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu"""
+    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?<!no-)(?<!no_)(?<!has-)(?<!has_)(?<!with-)(?<!without-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu"""
     r"""|breadcrumbs?|side-?bar|foot(?:er)?|masthead|comments?|disqus|respon[ds]e?s?|repl(?:y|ies)|cookies?|consent|gdpr|notices?"""
     r"""|alert|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|complementary"""
     r"""|contentinfo|search)(?![a-z])""",
@@ -48,6 +52,8 @@ STOP_WORDS = frozenset(
 )
 #: Characters from which a block can be prose, its least share of stop words, and the share of linked characters that makes it a list of links.
 PROSE_LENGTH, STOP_SHARE, LINK_SHARE = 70, 0.08, 0.5
+#: Characters from which a block is prose whatever its words, and links in a row that make a list inside an article.
+LONG_PROSE, LINK_LIST = 250, 3
 
 
 @dataclass
@@ -61,6 +67,10 @@ class Block:
     text: str = ""
     kept: bool | None = None
 
+    @property
+    def is_links(self) -> bool:
+        return self.linked > LINK_SHARE * len(self.text)
+
 
 def blocks(page: str) -> Iterator[Block]:
     """The blocks of a page that have text, in page order."""
@@ -103,7 +113,9 @@ def blocks(page: str) -> Iterator[Block]:
                     while open_tags.pop()[0] != tag:
                         pass
             else:
-                _, article, aside, unread = open_tags[-1]
+                holder, article, aside, unread = open_tags[-1]
+                if tag == "main" and holder not in ASIDE:
+                    aside = False  # the name of what wraps the main text tells of the layout
                 if tag in ARTICLE and not aside and not article:
                     articles += 1
                     article = articles
@@ -116,14 +128,24 @@ def blocks(page: str) -> Iterator[Block]:
     yield from closed()
 
 
-def decide(block: Block) -> bool | None:
-    """Whether a block is main text by itself; None if it is too short or unclear."""
-    if block.aside or block.linked > LINK_SHARE * len(block.text):
-        return False
-    if len(block.text) < PROSE_LENGTH:
-        return None
-    words = block.text.lower().split()
-    return True if sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words) else None
+def stop_share(text: str) -> float:
+    """The share of stop words in the words of a text."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def decide(found: list[Block]) -> None:
+    """Label the blocks that are clear by themselves; short and unclear ones stay undecided."""
+    read = [b for b in found if not b.aside and not b.is_links]
+    listed = stop_share(" ".join(b.text for b in read)) >= STOP_SHARE / 2  # else the language isn't among the lists
+    for links, row in groupby(found, lambda b: b.is_links and not b.aside):
+        row = list(row)
+        for block in row:
+            if block.aside or links and (not block.article or len(row) >= LINK_LIST):
+                block.kept = False
+            elif not links and len(block.text) >= PROSE_LENGTH:
+                prose = not listed or len(block.text) >= LONG_PROSE or stop_share(block.text) >= STOP_SHARE
+                block.kept = True if prose else None
 
 
 def inherit(found: list[Block]) -> None:
@@ -146,16 +168,23 @@ def inherit(found: list[Block]) -> None:
 def main_text(page: str | None) -> str:
     """The main text of a page, its blocks joined by a space; empty for an empty or null page."""
     found = list(blocks(page or ""))
-    for block in found:
-        block.kept = decide(block)
+    decide(found)
+    with_prose = {b.article for b in found if b.kept}
     inherit(found)
-    if any(b.kept and b.article for b in found):
+    inside, outside = (sum(len(b.text) for b in found if b.kept and bool(b.article) == within) for within in (True, False))
+    if inside > outside:
         found = [b for b in found if b.article]  # prose outside the article is about the site
+    elif outside:
+        found = [b for b in found if not b.article or b.article in with_prose]  # the others are teasers
     return " ".join(b.text for b in found if b.kept)
 
 
 def extract(pages: DataFrame, page: str = "html", text: str = "text") -> DataFrame:
-    """Replace the markup column ``page`` by the main text, as column ``text``, and add n_chars."""
+    """Replace the markup column ``page`` by the main text, as column ``text``, and add n_chars.
+
+    Columns of these names are replaced, others kept. Null and empty pages give an empty text; equal rows
+    each give a row.
+    """
 
     @F.pandas_udf("string")
     def extracted(found: pd.Series) -> pd.Series:

@@ -5,8 +5,9 @@ they are aimed at, negation and reported speech. Composed into one machine, they
 so that "you are no idiot" and "he called them trash" weigh otherwise than an insult. A document's
 score is a logistic function of its labelled clauses.
 
-The grammar starts with the word lists below. Labelled documents add the word stems that tell toxic
-texts from others, in any language, and set the weight of each clause label.
+The words for threats, targets, negation and reported speech are listed below in four languages. Insults
+are learned: labelled documents add the word stems that tell toxic texts from others, in any language,
+and set the weight of each clause label.
 """
 
 from __future__ import annotations
@@ -26,11 +27,14 @@ from pyspark.sql import functions as F
 from sward.sources.workdir import stored
 
 WORDS = {
-    "insult": "idiot moron stupid loser scum trash worthless pathetic disgusting clown imbecile dumb",
-    "threat": "kill hurt destroy shoot stab punish hang burn",
-    "target": "you your yourself he him she her they them their we us",
-    "negation": "not no never isn't aren't wasn't hardly",
-    "report": "said says called calls wrote claimed claims quoted reportedly allegedly",
+    "threat": "kill hurt destroy shoot stab punish hang burn "
+    "umbringen töten verprügeln tuer frapper matar golpear",
+    "target": "you your yourself he him she her they them their we us "
+    "du dich dir ihr euch tu toi vous tú eres ustedes vosotros",
+    "negation": "not no never isn't aren't wasn't hardly "
+    "nicht kein keine keinen keiner nie niemals pas jamais aucun aucune nunca jamás ningún ninguna",
+    "report": "said says called calls wrote claimed claims quoted reportedly allegedly "
+    "sagte sagt nannte nennt schrieb behauptet angeblich dit disait appelé appelle écrit dijo dice llamó llama escribió",
 }
 #: Words between two marked words after which a negation no longer reaches.
 REACH = 4
@@ -41,6 +45,8 @@ INTERCEPT = -3.0
 #: Labelled documents that teach the grammar at most, and stems that it learns at most.
 SAMPLE_DOCUMENTS = 10_000
 MOST_STEMS = 5_000
+#: Stems that a task counts before it passes its counts on.
+STEMS_AT_ONCE = 100_000
 #: Least and most letters of a stem, and the log-likelihood ratio that its link with toxic texts needs.
 STEM_LETTERS = (3, 10)
 LEAST_EVIDENCE = 25.0
@@ -176,6 +182,12 @@ def stem_counts(chosen: dict[str, tuple[float, int]]):
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+
+        def passed_on() -> pd.DataFrame:
+            out = pd.DataFrame.from_dict(counts, "index", columns=["other", "toxic", "other_twice", "toxic_twice"])
+            counts.clear()
+            return out.reset_index(names="stem")
+
         for frame in frames:
             for text, toxic in zip(frame["text"], frame["toxic"], strict=True):
                 words = Counter(re.findall(r"\w+", (text or "").lower()))
@@ -189,8 +201,10 @@ def stem_counts(chosen: dict[str, tuple[float, int]]):
                     of = counts[stem]
                     of[toxic] += 1
                     of[2 + toxic] += n > 1
-        rows = [(stem, *of) for stem, of in counts.items()]
-        yield pd.DataFrame(rows, columns=["stem", "other", "toxic", "other_twice", "toxic_twice"])
+                if len(counts) >= STEMS_AT_ONCE:
+                    yield passed_on()
+        if counts:
+            yield passed_on()
 
     return counted
 
@@ -233,7 +247,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
     """Fit the grammar to labelled documents: ``docs`` (doc_id, text), ``labels`` (doc_id, toxic 0 or 1).
 
     At most ``sample`` labelled rows are used, chosen by a hash of doc_id. Rows without a label are
-    left out. Without toxic and other texts to compare, the grammar keeps its own lists and weights.
+    left out. Without toxic and other texts to compare, the grammar knows threats only and keeps its own weights.
     """
     rows = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
@@ -264,7 +278,10 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
 
 
 def scored(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:
-    """Add each row's toxicity score. Null and empty texts get the score of a text without hits."""
+    """Add each row's toxicity score as column ``name``, in place of one of that name.
+
+    Null and empty texts get the score of a text without hits; equal rows each give a row.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sward.llm.components import components
-from sward.llm.row_filter import may_have
+from sward.llm.row_filter import with_maybe
 from sward.llm.words import mixed, shingles, word_hashes
 from sward.sources.workdir import stored
 
@@ -182,8 +182,8 @@ def tied_by_sets(docs: DataFrame, places: DataFrame, key: str, text: str) -> Dat
         return ties(frame, "hood", lambda some: similar([np.unique(shingles(words)) for words in some["words"]]))
 
     places = stored(places, "near-duplicates")
-    wanted = may_have(places, "id")(F.coalesce(F.col("id"), F.lit(0)))  # most texts have no neighbour and stay where they are
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where(wanted).join(places, "id")
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    texts = with_maybe(texts, places, "id").where("maybe").join(places, "id")  # most texts have no neighbour and stay where they are
     words = texts.repartition("task", "cell").select("id", "hood", "task", "cell", word_hashes(F.col("text")).alias("words"))
     return stored(words.groupBy("task", "cell").applyInPandas(compared, "a long, b long"), "near-duplicates")
 

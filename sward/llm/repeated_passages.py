@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sward.llm.row_filter import may_have
+from sward.llm.row_filter import with_maybe
 from sward.llm.words import mixed
 from sward.sources.workdir import stored
 
@@ -120,7 +120,7 @@ def repeated(docs: DataFrame) -> DataFrame:
     mixed_buckets = ranks.groupBy("bucket").count().where("count > 1").select("bucket")
     asked = ranks.join(mixed_buckets, "bucket").groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     asked = stored(asked, "repeated-passages")
-    some = docs.where(may_have(asked)(F.col("row"))).dropDuplicates(["row"])
+    some = with_maybe(docs, asked, "row").where("maybe").dropDuplicates(["row"])
     asked = some.join(asked, "row").select("row", "text", F.col("runs.first").alias("firsts"), F.col("runs.n").alias("counts"))
     windows = stored(asked.mapInPandas(list_windows, "hash long, row long, first int"), "repeated-passages")
     twice = windows.groupBy("hash").count().where("count > 1").select("hash")
@@ -138,7 +138,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     plain = plain.withColumn("row", F.xxhash64("key", "text"))
     found = repeated(plain.select("row", "text")).groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     found = stored(found.select("row", F.col("runs.first").alias("firsts"), F.col("runs.n").alias("counts")), "repeated-passages")
-    plain = plain.withColumn("maybe", may_have(found)(F.col("row")))
+    plain = with_maybe(plain, found, "row")
     none = F.lit(None).cast("array<int>")
     joined = plain.where("maybe").join(found, "row", "left").select("key", "text", "firsts", "counts")
     joined = joined.union(plain.where("not maybe").select("key", "text", none, none))

@@ -6,12 +6,10 @@ partner; one whose bit is set may have one.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of the bitmap: 1 MB is sent to each executor.
+#: Bits of the bitmap: 1 MB is broadcast, in parts of 4 KB.
 BITS = 1 << 23
 
 
@@ -19,18 +17,14 @@ def bit_of(row: Column) -> Column:
     return F.pmod(row, F.lit(BITS)) + 1
 
 
-def may_have(rows: DataFrame, column: str = "row"):
-    """A function of a long column: whether its value may be among those of ``rows``."""
+def with_maybe(docs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Add ``maybe`` to ``docs``: whether the value of a long column may be among those of ``rows``.
+
+    It is false for null. ``docs`` must have no column ``part`` or ``held``.
+    """
     bit = bit_of(F.col(column))
-    parts = rows.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    held = np.zeros((BITS // (8 * 4096), 4096), np.uint8)
-    for part in parts.collect():  # 256 parts of 4 KB at most
-        held[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(held.ravel())
-
-    @F.pandas_udf("boolean")
-    def found(bits: pd.Series) -> pd.Series:
-        at = bits.to_numpy() - 1
-        return pd.Series((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
-
-    return lambda row: found(bit_of(row))
+    part, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    parts = rows.where(F.col(column).isNotNull()).groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("held"))
+    byte = F.conv(F.hex(F.substring("held", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    maybe = F.coalesce(F.getbit(byte, place.bitwiseAND(F.lit(7)).cast("int")) == 1, F.lit(False))
+    return docs.join(F.broadcast(parts), part == F.col("part"), "left").withColumn("maybe", maybe).drop("part", "held")

@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -36,6 +37,8 @@ PIECES = regex.compile(
 )
 #: Entries in each half of a worker's caches.
 CACHE_ENTRIES = 300_000
+#: The same while token ids are kept, which need memory themselves. These caches end with their task.
+TASK_CACHE_ENTRIES = 100_000
 #: The rank of a merge that doesn't exist.
 NEVER = 1 << 60
 #: Longer units (in characters) are encoded each time and not remembered.
@@ -189,10 +192,14 @@ class Codec:
 
     def __init__(self, tokenizer_json: str):
         self.merges = MergeList(tokenizer_json)
-        self._units, self._pieces = Recent(CACHE_ENTRIES), Recent(CACHE_ENTRIES)
+        self.forget()
         names = map(re.escape, sorted(self.merges.special, key=len, reverse=True))
         self._special = re.compile("(" + "|".join(names) + ")") if self.merges.special else None
 
+    def forget(self, entries: int = CACHE_ENTRIES) -> None:
+        """Empty the caches, and let each half hold a number of entries from now on."""
+        self._units, self._pieces = Recent(entries), Recent(entries)
+
     def encode(self, text: str) -> Iterator[int]:
         """Token ids of a text. A special token's text counts as that token."""
         if self._special is None or not self._special.search(text):
@@ -255,13 +262,19 @@ def read_tokenizer(path: str) -> str:
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
-    """Add ``token_ids`` (array of int) to each row; a null text counts as empty."""
+    """Add ``token_ids`` (array of int) to each row, in place of a column of that name.
+
+    A null text counts as empty; equal rows each give a row.
+    """
     spec = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = codec(spec.value)
-        return pd.Series([list(encoder.encode(t or "")) for t in texts], dtype=object)
+        encoder.forget(TASK_CACHE_ENTRIES)
+        for texts in batches:
+            yield pd.Series([np.fromiter(encoder.encode(t or ""), np.int32) for t in texts], dtype=object)
+        encoder.forget()
 
     return docs.withColumn("token_ids", ids(F.col(text)))
 

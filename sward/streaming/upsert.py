@@ -26,12 +26,17 @@ from sward.operators.predictions import long_predictions, scored
 from sward.sources.tables import LABELS_SCHEMA, PREDICTIONS_SCHEMA, WEATHER_SCHEMA
 
 WEATHER_VALUES = ["MaxT", "MinT", "Rain", "PET", "Radn", "VP", "RH", "Wind"]
+# Input of one micro-batch. Each batch commits the state of every partition, so many small files share one.
+BATCH_BYTES = 256 * 2**20
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table (``<folder>/<table>.parquet`` or files below it), oldest first."""
+def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files of one table (``<folder>/<table>.parquet`` or files below it), oldest first.
+
+    A micro-batch takes files up to ``batch_bytes``, and at least one.
+    """
     path = os.path.join(folder, f"{table}.parquet")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     files = spark.read.schema(schema).parquet(path).inputFiles()
     if not any(name.endswith(f"/{table}.parquet") for name in files):  # the table is a folder of files
         return reader.parquet(path)

@@ -7,6 +7,7 @@ import tempfile
 
 from conftest import duck, frames_match
 from sward.plans import jobs
+from sward.sources.tables import LABELS_SCHEMA
 from sward.streaming import upsert
 
 
@@ -26,6 +27,24 @@ def test_label_upsert_resumes_without_double_counting(spark, odd):
     assert frames_match(first, want, ["File"]) == []
 
 
+def test_small_files_share_a_batch_and_later_ones_are_added(spark, tmp_path):
+    state, folder = str(tmp_path / "state"), tmp_path / "tables"
+
+    def land(*values):
+        for v in values:
+            rows = [("run", "GrassClover", v), (f"run {v}", "GrassClover", v)]
+            spark.createDataFrame(rows, LABELS_SCHEMA).coalesce(1).write.mode("append").parquet(str(folder / "response_rates.parquet"))
+
+    def current():
+        return {r.File: (r.NResp, r.labels, r.distinct_values) for r in upsert.label_upsert(spark, str(folder), state_dir=state).collect()}
+
+    land(1.0, 2.0, 3.0)
+    assert current() == {"run": (3.0, 3, 3)} | {f"run {v}": (v, 1, 1) for v in (1.0, 2.0, 3.0)}
+    assert len(list((tmp_path / "state" / "table").glob("batch=*"))) == 1
+    land(4.0)
+    assert current() == {"run": (4.0, 4, 4)} | {f"run {v}": (v, 1, 1) for v in (1.0, 2.0, 3.0, 4.0)}
+
+
 def test_weather_ingest_one_row_per_site_day(spark, odd):
     got = upsert.weather_ingest_dedup(spark, odd).toPandas()
     assert not got.duplicated(["site", "date"]).any()

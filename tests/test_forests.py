@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from sward.operators.forests import FOREST_COLUMNS, fit_forests, prediction, standardised
+from sward.operators.forests import FOREST_COLUMNS, SCORES_PER_TASK, dealt, fit_forests, prediction, standardised
 from sward.operators.ranking import shuffled_places
 
 MEANS, DEVIATIONS = [1.0, 0.5, -2.0], [2.0, 1.0, 0.25]
@@ -40,6 +40,13 @@ def test_missing_input_or_forest_gives_no_prediction(spark):
     assert sorted((r.id, r.p) for r in rows.crossJoin(forests).select("id", prediction().alias("p")).where("p IS NOT NULL").collect()) == [(1, 2.0)]
 
 
+def test_few_rows_are_dealt_over_tasks_by_their_scores(spark):
+    rows = spark.range(100).coalesce(1)
+    few, many = dealt(rows, SCORES_PER_TASK), dealt(rows, 4 * SCORES_PER_TASK)
+    assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (1, 4)
+    assert sorted(r.id for r in many.collect()) == list(range(100))
+
+
 def test_shuffled_places_number_each_group(spark):
     rows = spark.createDataFrame([(i % 2, i) for i in range(500)], "g int, i int")
     places = {(r.g, r.i): r.place for r in shuffled_places(rows, ["g"], ["i"], 1).collect()}

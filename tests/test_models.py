@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sward import config as C
-from sward.operators.models import CohortModels, searched
+from sward.operators.forests import MIN_BAGGED_ROWS
+from sward.operators.models import CohortModels, cohort_metrics, searched
+from sward.operators.shared_forests import bins_of, fit_size, grow_forest, node_means
 from sward.plans import jobs, model_jobs
 from sward.plans.pipelines import feature_pipeline
 from sward.sources.tables import StudyTables
@@ -109,3 +111,29 @@ def test_predictions_within_cohort_training_label_range(spark, sf001):
 def test_no_cohort_leaks(spark, sf001):
     audit = jobs.cohort_leakage_audit(spark, sf001)
     assert audit.where("leak").count() == 0
+
+
+def test_forests_from_shared_sums_equal_those_from_own_rows(models):
+    chosen = [s for s in models.fit_sets(3) if s.sources is None][:4]
+    grown = models.grown([s.key for s in chosen], [0, 1, 2, 3], 4, 3)
+    for s in chosen:
+        rows = models.rows_of(s).toPandas()
+        bins, y, draws, at = bins_of(rows), rows[C.LABEL].to_numpy(float), rows["draw"].to_numpy(), rows["fold"].to_numpy()
+        for fold in range(4):
+            bagged = fit_size(s.n, fold, 3) >= MIN_BAGGED_ROWS
+            own = grow_forest(bins, y, draws, (at != fold).astype(float), bagged, 4, 3, 0.0)[:3]
+            assert node_means(grown[s.key, fold], bins, [3])[3] == pytest.approx(node_means(own, bins, [3])[3], abs=1e-9)
+
+
+def test_jobs_do_not_grow_with_training_sets(spark, models):
+    """A job or more for each set would end large studies; all sets are fitted and scored together."""
+    tracker, sets = spark.sparkContext.statusTracker(), models.fit_sets(2)
+    before = len(tracker.getJobIdsForGroup())
+    models.fit({s.key: (15, 3) for s in [*sets[:2], *sets[-2:]]})
+    few = len(tracker.getJobIdsForGroup()) - before
+    models.fit({s.key: (15, 3) for s in sets})
+    assert len(tracker.getJobIdsForGroup()) - before - few <= few + 20
+    scores = {r.set_key: r for r in models.training_metrics().collect()}
+    assert {k: r.n for k, r in scores.items()} == {s.key: s.n for s in sets}
+    predicted = cohort_metrics(models.training_predictions(), ["set_key"]).collect()
+    assert {r.set_key: r.RMSE for r in predicted} == pytest.approx({k: r.RMSE for k, r in scores.items()}, abs=1e-9)

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from sward import config as C
-from sward.operators.forests import MIN_BAGGED_ROWS
+from sward.operators.forests import MIN_BAGGED_ROWS, prediction
 from sward.operators.models import CohortModels, cohort_metrics, searched
 from sward.operators.shared_forests import bins_of, fit_size, grow_forest, node_means
 from sward.plans import jobs, model_jobs
+from sward.plans.model_reports import exchanged, input_variables
 from sward.plans.pipelines import feature_pipeline
 from sward.sources.tables import StudyTables
-from sward.sources.workdir import fresh_dir
+from sward.sources.workdir import fresh_dir, stored
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +138,16 @@ def test_jobs_do_not_grow_with_training_sets(spark, models):
     assert {k: r.n for k, r in scores.items()} == {s.key: s.n for s in sets}
     predicted = cohort_metrics(models.training_predictions(), ["set_key"]).collect()
     assert {r.set_key: r.RMSE for r in predicted} == pytest.approx({k: r.RMSE for k, r in scores.items()}, abs=1e-9)
+
+
+def test_exchange_rises_equal_those_of_single_predictions(spark, models):
+    forests = model_jobs.usual_forests(models)
+    rows = stored(exchanged(models.test, models.inputs, input_variables(models.inputs), 1), "exchanged")
+    found = models.exchange_rises(rows)
+    # Each row is scored at once by all forests of its site, not once for each.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    before, after = (F.pow(prediction(x) - F.col(C.LABEL), 2) for x in ("x", "x_exchanged"))
+    single = rows.join(models.cohort_frame().withColumn("Weather", F.col("location")), "Weather").join(forests, "set_key")
+    single = single.groupBy(*C.COHORT_KEY, "variable").agg(F.avg(after - before).alias("rise"))
+    got, expected = ({tuple(r[:4]): r["rise"] for r in d.select(*C.COHORT_KEY, "variable", "rise").collect()} for d in (found, single))
+    assert got == pytest.approx(expected, abs=1e-9) and any(expected.values())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sward import config as C
 from sward.operators.forests import MIN_BAGGED_ROWS, prediction
 from sward.operators.models import CohortModels, cohort_metrics, searched
-from sward.operators.shared_forests import bins_of, fit_size, grow_forest, node_means
+from sward.operators.shared_forests import bins_of, fit_size, grow_forest, node_means, nodes_reached
 from sward.plans import jobs, model_jobs
 from sward.plans.model_reports import exchanged, input_variables
 from sward.plans.pipelines import feature_pipeline
@@ -126,6 +126,25 @@ def test_forests_from_shared_sums_equal_those_from_own_rows(models):
             assert node_means(grown[s.key, fold], bins, [3])[3] == pytest.approx(node_means(own, bins, [3])[3], abs=1e-9)
 
 
+def test_rows_pass_equal_tests_once_for_all_global_sets(models, monkeypatch):
+    sets = [s for s in models.fit_sets(3) if s.sources is None]
+    feature, cut, mean = models.grown(["*"], [0], 4, 3)["*", 0]
+    forests = {(s.key, fold): (feature, cut, mean + i) for i, s in enumerate(sets) for fold in (1, 2, 3)}
+    work, calls = [], []
+    monkeypatch.setattr(type(models.table), "mapInPandas", lambda rows, score, schema: work.append(score) or rows)
+    monkeypatch.setattr("sward.operators.models.nodes_reached", lambda *given: calls.append(given) or nodes_reached(*given))
+    models._predictions(forests, {s.key: (4, 3) for s in sets})
+    found = pd.concat(work[0](iter([models.table.toPandas()])))
+    assert len(calls) == 1
+    for s in sets:
+        rows = models.rows_of(s).toPandas()
+        expected = node_means(forests[s.key, 1], bins_of(rows), [3])[3].mean(axis=1)
+        expected = dict(zip(rows[[*C.RUN_KEY, "fold"]].itertuples(index=False, name=None), expected, strict=True))
+        own = found[found["set_key"] == s.key]
+        got = dict(zip(own[[*C.RUN_KEY, "fold"]].itertuples(index=False, name=None), own["prediction"], strict=True))
+        assert len(own) == s.n and got == pytest.approx(expected, abs=1e-9)
+
+
 def test_jobs_do_not_grow_with_training_sets(spark, models):
     """A job or more for each set would end large studies; all sets are fitted and scored together."""
     tracker, sets = spark.sparkContext.statusTracker(), models.fit_sets(2)
